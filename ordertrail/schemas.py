@@ -56,6 +56,22 @@ ITEM_KEY = ("MANDT", "VBELN", "POSNR")
 HEADER_KEY = ("MANDT", "VBELN")
 
 
+def column_names(table: str) -> list[str]:
+    """Column names of one ERP table, in order, without needing a session."""
+    names, depth, field = [], 0, ""
+    for ch in TABLE_DDL[table] + ",":
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(field.strip().split(" ")[0])
+            field = ""
+        else:
+            field += ch
+    return names
+
+
 def schema_of(table: str) -> StructType:
     """The StructType of one ERP table."""
     return StructType.fromDDL(TABLE_DDL[table])

@@ -49,7 +49,8 @@ def sales_order_items(
     ``drop_rejected`` keeps items whose ABGRU is null or empty.  Header
     attributes are the greatest non-null values among the header's rows.
     """
-    need = list(dict.fromkeys([*HEADER_KEY, *item_columns] + (["ABGRU"] if drop_rejected else [])))
+    # The item key stays in the projection so that distinct rows are distinct items.
+    need = list(dict.fromkeys([*HEADER_KEY, "POSNR", *item_columns] + (["ABGRU"] if drop_rejected else [])))
     items = distinct_items(vbap, need)
     if drop_rejected:
         items = items.where(not_rejected())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.flow import ORDER, distinct_edges
+from ordertrail.session import ensure_checkpoint_dir
 from ordertrail.sources.tables import ErpTables
 
 _START = ["MANDT", "SalesOrder", "SalesItem"]
@@ -24,6 +25,7 @@ def document_chain_closure(vbfa: DataFrame) -> DataFrame:
     """Every document item reachable from each sales order item, with the
     fewest steps (breadth-first).  Cycles end the search; a start item that
     reaches itself is listed with its depth."""
+    ensure_checkpoint_dir(vbfa.sparkSession)
     steps = distinct_edges(vbfa).select(
         "MANDT", F.col("VBELV").alias("src_doc"), F.col("POSNV").alias("src_item"),
         F.col("VBELN").alias("dst_doc"), F.col("POSNN").alias("dst_item"),
@@ -74,6 +76,7 @@ def business_transaction_groups(vbfa: DataFrame) -> DataFrame:
     the length of chains.  ``group_id`` is the smallest document number of
     the group and ``group_size`` the number of documents in it.
     """
+    ensure_checkpoint_dir(vbfa.sparkSession)
     links = vbfa.select("MANDT", F.col("VBELV").alias("a"), F.col("VBELN").alias("b")).distinct()
     both = links.unionByName(links.select("MANDT", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     nodes = both.select("MANDT", F.col("a").alias("doc")).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,7 +67,23 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint root, creating a private one only for a local session.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; a local
+    session without one (a test or a notebook) gets a new folder of its own.
+    """
+    root = checkpoint_root(spark, required=False)
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    root = tempfile.mkdtemp(prefix="ordertrail-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark).rstrip("/")
+    root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/ordertrail/{job}/{uuid.uuid4().hex}"

@@ -182,27 +182,24 @@ def change_log_quality_report(vbap_changes: DataFrame) -> DataFrame:
         count_if(F.col("recordstamp").isNull()).alias("null_stamp"),
         count_if(~known).alias("unknown_flag"),
         count_if(known & (F.col("is_deleted") != (flag == DELETE_FLAG))).alias("flag_mismatch"),
-        F.count(F.lit(1)).alias("total"),
     )
-    distinct_rows = vbap_changes.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    # One shuffle of whole rows serves both the repeat count and the ties:
+    # each distinct row with how often it occurs.
+    variants = vbap_changes.groupBy(*vbap_changes.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = variants.agg(F.sum(F.col("_n") - 1).cast("bigint").alias("row_count"))
     stamps = last_stamps(vbap_changes).where(F.col("last_upsert").isNotNull())
     tied = (
-        valid_changes(vbap_changes).distinct()
+        valid_changes(variants)
         .join(stamps.select(*KEYS, F.col("last_upsert").alias("recordstamp")), [*KEYS, "recordstamp"], "left_semi")
         .groupBy(*KEYS).count().where(F.col("count") >= 2)
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     rows = (
         simple.select(F.expr(
-            "stack(3, 'null_key', null_key, 'null_stamp', null_stamp, 'unknown_flag', unknown_flag) "
-            "AS (issue, row_count)"))
-        .unionByName(simple.select(F.lit("flag_mismatch").alias("issue"), F.col("flag_mismatch").alias("row_count")))
-        .unionByName(
-            # One-row aggregates: the union below brings the total next to the distinct count.
-            simple.select(F.lit("repeated_row").alias("issue"), F.col("total").alias("row_count"))
-            .unionByName(distinct_rows.select(F.lit("repeated_row").alias("issue"),
-                                              (-F.col("distinct_rows")).alias("row_count")))
-            .groupBy("issue").agg(F.sum("row_count").cast("bigint").alias("row_count")))
+            "stack(4, 'null_key', null_key, 'null_stamp', null_stamp, 'unknown_flag', unknown_flag, "
+            "'flag_mismatch', flag_mismatch) AS (issue, row_count)"))
+        .unionByName(repeated.select(F.lit("repeated_row").alias("issue"), F.coalesce("row_count", F.lit(0))
+                                     .cast("bigint").alias("row_count")))
         .unionByName(tied.select(F.lit("tied_latest").alias("issue"), F.col("row_count").cast("bigint")))
     )
     return rows.select("issue", F.col("row_count").cast("bigint"))

@@ -21,6 +21,13 @@ _START = ["MANDT", "SalesOrder", "SalesItem"]
 _PAIR = [*_START, "DocNumber", "DocItem"]
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def document_chain_closure(vbfa: DataFrame) -> DataFrame:
     """Every document item reachable from each sales order item, with the
     fewest steps (breadth-first).  Cycles end the search; a start item that
@@ -41,14 +48,15 @@ def document_chain_closure(vbfa: DataFrame) -> DataFrame:
         ).distinct().withColumn("depth", F.lit(depth))
 
     seeds = starts.select(*_START, F.col("SalesOrder").alias("DocNumber"), F.col("SalesItem").alias("DocItem"))
-    frontier = step(seeds, 1).checkpoint()
-    reached = frontier
+    # Each round's new pairs are checkpointed once; the pairs reached so far
+    # are the union of those checkpoints, so nothing is rewritten per round.
+    rounds = [step(seeds, 1).checkpoint()]
     depth = 1
-    while not frontier.isEmpty():
+    while not rounds[-1].isEmpty():
         depth += 1
-        frontier = step(frontier.select(*_PAIR), depth).join(reached.select(*_PAIR), _PAIR, "left_anti")
-        frontier = frontier.checkpoint()
-        reached = reached.unionByName(frontier).checkpoint()
+        reached = _union(rounds).select(*_PAIR)
+        rounds.append(step(rounds[-1].select(*_PAIR), depth).join(reached, _PAIR, "left_anti").checkpoint())
+    reached = _union(rounds)
     return reached.select(*_PAIR, F.col("depth").cast("int"))
 
 

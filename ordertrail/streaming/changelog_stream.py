@@ -6,29 +6,42 @@ decides the key's state -- the same ordering as the batch rule (latest stamp,
 then 'U' over 'I' over 'D', then greater KWMENG and NETWR).  The aggregation's
 state store keeps that row for every key, deletes included, so a late upsert
 older than a delete never revives a key, and the state survives restarts
-through the checkpoint.  Each micro-batch emits only the keys it changed;
-they replace their keys in the previous snapshot, and the result is written
-as the snapshot of that batch id.  A replayed batch rewrites the same
-snapshot from the same previous one, so restarts neither lose nor repeat.
+through the checkpoint.
+
+The table itself is split into ``buckets`` by a hash of the item key.  Each
+micro-batch emits only the keys it changed; for the buckets those keys fall
+in, the previous version of the bucket minus the changed keys plus the changed
+rows is written as the bucket's version for that batch id, and a manifest row
+per bucket records it.  Untouched buckets keep their files, so a batch costs
+in proportion to the buckets it touches, not to the whole table.  Deciding
+deletes stay in the table as tombstones and are filtered out on read.  A
+replayed batch rewrites the same versions from the same previous ones, so
+restarts neither lose nor repeat changes.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.changelog import DELETE_FLAG, KNOWN_FLAGS, flag_precedence
-from ordertrail.session import new_run_dir
 from ordertrail.schemas import CDC_COLUMNS, ITEM_KEY, column_names, schema_of
+from ordertrail.session import new_run_dir
 from ordertrail.streaming.common import file_stream, last_committed, mark_committed, run_to_end
 
 KEYS = list(ITEM_KEY)
+DEFAULT_BUCKETS = 64
 
 
 def _log_columns() -> list[str]:
     return column_names("vbap_changes")
 
 
+def _item_columns() -> list[str]:
+    return [c for c in _log_columns() if c not in CDC_COLUMNS]
+
+
 def deciding_rows_stream(changes: DataFrame, tie_breakers=("KWMENG", "NETWR")) -> DataFrame:
     """Streaming per-key aggregate holding each key's deciding row (as ``_row``)."""
     valid = changes.where(
@@ -42,22 +55,53 @@ def deciding_rows_stream(changes: DataFrame, tie_breakers=("KWMENG", "NETWR")) -
     return valid.groupBy(*KEYS).agg(F.max(F.struct(*order, row)).alias("_best")).select("_best._row")
 
 
-def snapshot_path(output: str, batch_id: int) -> str:
-    return f"{output}/snapshots/v={batch_id}"
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
+
+
+def _version_path(output: str, batch_id: int, bucket: int) -> str:
+    return f"{output}/data/v={batch_id}/bucket={bucket}"
+
+
+def _latest_versions(spark: SparkSession, output: str, below: int | None) -> dict[int, int]:
+    """Latest written version per bucket among batches before ``below`` (all if None).
+
+    One row per bucket reaches the driver: at most the number of buckets.
+    """
+    try:
+        manifest = spark.read.schema("batch_id bigint, bucket int").parquet(f"{output}/_manifest")
+    except AnalysisException:  # no batch has written yet
+        return {}
+    if below is not None:
+        manifest = manifest.where(F.col("batch_id") < below)
+    rows = manifest.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
+    return {r.bucket: r.v for r in rows}
 
 
-def _merge_batch(output: str, item_columns: list[str]):
+def _read_buckets(spark: SparkSession, output: str, versions: dict[int, int]) -> DataFrame:
+    schema = schema_of("vbap_changes")
+    if not versions:
+        return spark.createDataFrame([], schema)
+    paths = [_version_path(output, v, b) for b, v in sorted(versions.items())]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _merge_batch(output: str, buckets: int):
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        changed = updates.select("_row.*")
-        live = changed.where(F.col("operation_flag") != DELETE_FLAG).select(*item_columns)
-        if batch_id == 0:
-            current = live
-        else:
-            previous = spark.read.parquet(snapshot_path(output, batch_id - 1))
-            current = previous.join(changed.select(*KEYS), KEYS, "left_anti").select(*item_columns).unionByName(live)
-        current.write.mode("overwrite").parquet(snapshot_path(output, batch_id))
+        changed = updates.select("_row.*").withColumn("bucket", _bucket(buckets)).persist()
+        touched = sorted(r.bucket for r in changed.select("bucket").distinct().collect())
+        if touched:
+            before = _latest_versions(spark, output, below=batch_id)
+            previous = _read_buckets(spark, output, {b: before[b] for b in touched if b in before})
+            kept = previous.join(changed.select(*KEYS), KEYS, "left_anti").withColumn("bucket", _bucket(buckets))
+            rows = kept.unionByName(changed)
+            (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{output}/data/v={batch_id}"))
+            spark.createDataFrame([(batch_id, b) for b in touched], "batch_id bigint, bucket int").write.mode(
+                "append").parquet(f"{output}/_manifest")
         mark_committed(spark, output, batch_id)
+        changed.unpersist()
 
     return merge
 
@@ -70,27 +114,25 @@ def start_current_items_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start the stream that keeps the current item table at ``output`` up to date."""
-    schema = schema_of("vbap_changes")
-    item_columns = [c for c in _log_columns() if c not in CDC_COLUMNS]
-    stream = file_stream(spark, source_dir, schema, file_glob, max_files_per_trigger)
+    stream = file_stream(spark, source_dir, schema_of("vbap_changes"), file_glob, max_files_per_trigger)
     writer = (
         deciding_rows_stream(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_batch(output, item_columns))
+        .foreachBatch(_merge_batch(output, buckets))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_current_items(spark: SparkSession, output: str) -> DataFrame:
-    """The latest committed current-item snapshot."""
-    batch_id = last_committed(spark, output)
-    item_columns = [c for c in _log_columns() if c not in CDC_COLUMNS]
-    if batch_id is None:
-        return spark.createDataFrame([], schema_of("vbap_changes")).select(*item_columns)
-    return spark.read.parquet(snapshot_path(output, batch_id)).select(*item_columns)
+    """The current items as of the last committed batch (tombstones removed)."""
+    last = last_committed(spark, output)
+    versions = {} if last is None else _latest_versions(spark, output, below=last + 1)
+    rows = _read_buckets(spark, output, versions)
+    return rows.where(F.col("operation_flag") != DELETE_FLAG).select(*_item_columns())
 
 
 def hourly_activity_stream(changes: DataFrame) -> DataFrame:
@@ -119,7 +161,7 @@ def start_hourly_activity_stream(
     stream = file_stream(spark, source_dir, schema_of("vbap_changes"), file_glob, max_files_per_trigger)
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(snapshot_path(output, batch_id))
+        counts.write.mode("overwrite").parquet(_counts_path(output, batch_id))
         mark_committed(counts.sparkSession, output, batch_id)
 
     return (
@@ -131,17 +173,23 @@ def start_hourly_activity_stream(
     )
 
 
+def _counts_path(output: str, batch_id: int) -> str:
+    return f"{output}/counts/v={batch_id}"
+
+
 def read_hourly_activity(spark: SparkSession, output: str) -> DataFrame:
     batch_id = last_committed(spark, output)
     if batch_id is None:
         return spark.createDataFrame([], "window_start timestamp, operation_flag string, row_count bigint")
-    return spark.read.parquet(snapshot_path(output, batch_id)).select("window_start", "operation_flag", "row_count")
+    return spark.read.parquet(_counts_path(output, batch_id)).select("window_start", "operation_flag", "row_count")
 
 
 def current_items_job(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Run the current-item stream over everything available and return the table."""
-    run_to_end(start_current_items_stream(spark, source_dir, output, checkpoint, file_glob, max_files_per_trigger))
+    run_to_end(start_current_items_stream(spark, source_dir, output, checkpoint, file_glob, max_files_per_trigger,
+                                          buckets=buckets))
     return read_current_items(spark, output)
 
 

@@ -108,3 +108,21 @@ def test_header_extract_stream_equals_batch_load(spark, tmp_path):
     # Running again finds nothing new and changes nothing.
     again = header_extract_stream_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp"))
     assert rows_of(again.collect()) == rows_of(got.collect())
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+    src = data_dir("sf0.001") + "/vbap_changes.parquet"
+    table = pq.read_table(src)
+    (tmp_path / "in").mkdir()
+    pq.write_table(table, tmp_path / "in" / "changes_000.parquet")
+    out = tmp_path / "out"
+    current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=16)
+    # One later update of one existing item arrives.
+    one = table.slice(0, 1)
+    pq.write_table(one, tmp_path / "in" / "changes_001.parquet")
+    got = current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=16)
+    written = [p.name for p in (out / "data" / "v=1").iterdir() if p.name.startswith("bucket=")]
+    assert len(written) == 1
+    assert len([p for p in (out / "data" / "v=0").iterdir() if p.name.startswith("bucket=")]) > 1
+    want = latest_by_key(spark.read.parquet(str(tmp_path / "in")))
+    assert rows_of(got.collect()) == rows_of(want.collect())

@@ -19,7 +19,6 @@ from ordertrail.operators.changelog import (
     adjacent_in_key,
     deciding_rows,
     effective_deletes,
-    keyed_changes,
     last_stamps,
     latest_by_key,
     valid_changes,

@@ -12,11 +12,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from ordertrail.session import build_session
+
+# Timestamps carry no zone: collect them as UTC wall-clock values.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from ordertrail.session import build_session  # noqa: E402
-
 TABLES = ("mara", "makt", "vbak", "vbap", "vbfa", "vbup", "vbap_changes", "vbak_extract")
 
 

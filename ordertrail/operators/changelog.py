@@ -72,6 +72,7 @@ def deciding_rows(
     ts: str = "recordstamp",
     flag: str = "operation_flag",
     tie_breakers: Sequence[str] = ("KWMENG", "NETWR"),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The one valid row per key that decides its current state, deletes included.
 
@@ -80,10 +81,18 @@ def deciding_rows(
     makes the choice deterministic when rows are otherwise tied.  Written as a
     ``max`` over a struct so that it is an ordinary aggregate with a map-side
     partial step, not a window over each key.
+
+    ``columns`` limits the carried row to the columns a caller needs (keys,
+    stamp and flag are always kept), so the scan and the aggregate stay
+    narrow.  The final tie-break runs over the carried columns, so the result
+    is only guaranteed to match the full-row choice for columns that are
+    themselves ordering fields (the stamp, flag and tie-breakers).
     """
     order = [F.col(ts).alias("_ts"), flag_precedence(flag).alias("_rank")]
     order += [F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie_breakers)]
-    row = F.struct(*[F.col(c) for c in log.columns]).alias("_row")
+    carried = log.columns if columns is None else [
+        c for c in log.columns if c in set(columns) | {*keys, ts, flag}]
+    row = F.struct(*[F.col(c) for c in carried]).alias("_row")
     best = (
         valid_changes(log, keys, ts, flag)
         .groupBy(*keys)
@@ -99,6 +108,7 @@ def latest_by_key(
     flag: str = "operation_flag",
     tie_breakers: Sequence[str] = ("KWMENG", "NETWR"),
     drop_columns: Sequence[str] = CDC_COLUMNS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Current rows: the deciding row of each key, keys decided by a delete removed.
 
@@ -106,8 +116,8 @@ def latest_by_key(
     ``is_deleted`` is not read.  One row per surviving key, log columns in input
     order without the CDC metadata.
     """
-    decided = deciding_rows(log, keys, ts, flag, tie_breakers)
-    return decided.where(F.col(flag) != DELETE_FLAG).drop(*drop_columns)
+    decided = deciding_rows(log, keys, ts, flag, tie_breakers, columns)
+    return decided.where(F.col(flag) != DELETE_FLAG).drop(*[c for c in drop_columns if c in decided.columns])
 
 
 def effective_deletes(

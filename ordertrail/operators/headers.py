@@ -29,7 +29,9 @@ def distinct_items(vbap: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Replayed item rows are exact copies, so distinct rows of a projection that
     keeps the item key are the distinct items.  The rows are hash-partitioned
     on the document key first: the de-duplication and a following join with
-    headers then share one shuffle.
+    headers then share one shuffle.  A document holds at most 99,999 items
+    (six-digit item numbers in steps of ten), which bounds what one key can
+    put into one task; a replayed copy adds rows but not keys.
     """
     cols = list(columns) if columns is not None else vbap.columns
     return vbap.select(*cols).repartition(*HEADER_KEY).distinct()

@@ -268,7 +268,8 @@ def snapshot_vs_log_reconciliation(vbap: DataFrame, vbap_changes: DataFrame) ->
     only null); agreeing keys are not output.
     """
     snap = vbap.select(*KEYS, F.col("KWMENG").alias("snapshot_kwmeng")).distinct()
-    log = latest_by_key(vbap_changes).select(*KEYS, F.col("KWMENG").alias("log_kwmeng"))
+    # KWMENG is a tie-breaker, so carrying only it yields the same quantity.
+    log = latest_by_key(vbap_changes, columns=["KWMENG"]).select(*KEYS, F.col("KWMENG").alias("log_kwmeng"))
     both = snap.withColumn("_s", F.lit(True)).join(log.withColumn("_l", F.lit(True)), KEYS, "full_outer")
     status = (
         F.when(F.col("_l").isNull(), "only_snapshot")

@@ -148,6 +148,8 @@ def fulfillment_reconciled(vbak: DataFrame, vbap: DataFrame, vbfa: DataFrame) ->
 
 def fulfillment_from_change_log(vbak: DataFrame, vbap_changes: DataFrame, vbfa: DataFrame) -> DataFrame:
     """Reconciled fulfilment over the current items rebuilt from the change log."""
+    # The whole row is carried so that items tied on every ordering field
+    # resolve exactly as in vbap_latest_by_key.
     return reconciled_fulfillment(latest_by_key(vbap_changes).select(*_ITEM_COLS), vbak, vbfa)
 
 

@@ -122,8 +122,8 @@ def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:
     for the parser; line numbers start at 1 within each file.  A final line
     feed does not start another line.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -142,3 +142,24 @@ def test_publish_reporting_views(spark, folder):
     again = p.publish_reporting_views_job(spark, d)
     assert rows_of(again.collect()) == rows_of(out.collect())
     assert_same_rows(spark.table("sd_document_flow"), duck_for(d), r.SD_DOCUMENT_FLOW_SQL)
+
+
+def test_lines_from_text_files_numbers_lines_per_file(spark, tmp_path):
+    from ordertrail.sources.header_extract import lines_from_text_files
+
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    # Made-up extract files: one with CRLF endings and a trailing newline, one without.
+    (folder / "vbak_2025-01_00001.csv").write_bytes(b"100,0000000001\r\n100,0000000002\r\n")
+    (folder / "vbak_2025-02_00002.csv").write_bytes(b"200,0000000003\n\n200,0000000004")
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines_from_text_files(spark, str(folder)).collect())
+    assert got == [
+        ("vbak_2025-01_00001.csv", 1, "100,0000000001\r"),
+        ("vbak_2025-01_00001.csv", 2, "100,0000000002\r"),
+        ("vbak_2025-02_00002.csv", 1, "200,0000000003"),
+        ("vbak_2025-02_00002.csv", 2, ""),
+        ("vbak_2025-02_00002.csv", 3, "200,0000000004"),
+    ]
+    parsed = {r.line_no: r.reason for r in parse_header_lines(lines_from_text_files(spark, str(folder))).collect()
+              if r.file_name.endswith("00002.csv")}
+    assert parsed[2] == "empty_line" and parsed[1] == "field_count"

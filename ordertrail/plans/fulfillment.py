@@ -462,3 +462,125 @@ def over_delivered_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_billed_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_billed_items(ErpTables(spark, data_dir).vbfa)
+
+
+# --------------------------------------------------------------------------
+# Backlog ageing and invoiced value
+# --------------------------------------------------------------------------
+
+AGE_BANDS = (  # (label, lowest days overdue, highest days overdue), in order
+    ("not_due", None, -1),
+    ("overdue_0_30", 0, 30),
+    ("overdue_31_90", 31, 90),
+    ("overdue_91_180", 91, 180),
+    ("overdue_over_180", 181, None),
+)
+
+
+def delivery_backlog_ageing(vbak: DataFrame, vbap: DataFrame, vbfa: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Open order quantity and items per client, sales organisation and age band.
+
+    The backlog is the open order items (see :func:`open_order_backlog`); an
+    item's age is the days from its requested delivery date to ``as_of``
+    (default: the latest document-flow date in the data, so the report is
+    stable for a given extract).  Items without a requested date form the band
+    ``no_date``.  Quantities are summed per sales unit, never across units.
+    """
+    headers = header_attributes(vbak, ["VKORG"])
+    backlog = open_order_backlog(vbak, vbap, vbfa).join(headers, ["MANDT", "VBELN"], "left")
+    if as_of is None:
+        reference = vbfa.agg(F.max("ERDAT").alias("as_of")).withColumn("_k", F.lit(1))
+    else:
+        reference = backlog.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"), F.lit(1).alias("_k"))
+    aged = backlog.withColumn("_k", F.lit(1)).join(F.broadcast(reference), "_k").withColumn(
+        "days_overdue", F.datediff("as_of", "requested_date"))
+    band = F.when(F.col("requested_date").isNull(), "no_date")
+    for label, low, high in AGE_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (F.col("days_overdue") >= low)
+        if high is not None:
+            cond = cond & (F.col("days_overdue") <= high)
+        band = band.when(cond, label)
+    return aged.groupBy("MANDT", "VKORG", "VRKME", band.alias("age_band"), "as_of").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("open_qty").cast("decimal(26,3)").alias("open_qty"),
+    )
+
+
+DELIVERY_BACKLOG_AGEING_SQL = f"""
+WITH {_OPEN_ITEMS_SQL},
+b AS (SELECT *, KWMENG - delivered_qty AS open_qty FROM oi WHERE KWMENG IS NOT NULL AND KWMENG - delivered_qty > 0),
+v AS (SELECT MANDT, VBELN, max(VKORG) AS VKORG FROM vbak GROUP BY MANDT, VBELN),
+a AS (SELECT b.*, v.VKORG, (SELECT max(ERDAT) FROM vbfa) AS as_of FROM b
+      LEFT JOIN v ON b.MANDT = v.MANDT AND b.VBELN = v.VBELN)
+SELECT MANDT, VKORG, VRKME,
+       CASE WHEN requested_date IS NULL THEN 'no_date' WHEN as_of - requested_date <= -1 THEN 'not_due'
+            WHEN as_of - requested_date <= 30 THEN 'overdue_0_30' WHEN as_of - requested_date <= 90 THEN 'overdue_31_90'
+            WHEN as_of - requested_date <= 180 THEN 'overdue_91_180' ELSE 'overdue_over_180' END AS age_band,
+       as_of, count(*) AS items, sum(open_qty) AS open_qty
+FROM a GROUP BY ALL
+"""
+
+
+def invoiced_vs_ordered_value(vbap: DataFrame, vbfa: DataFrame) -> DataFrame:
+    """Invoiced value per order item against the item's net value, same currency only.
+
+    Invoice edges reach an item directly (order -> invoice) or through its
+    deliveries (delivery -> invoice); cancelled invoice items (with an invoice
+    -> cancellation edge) do not count, and only invoices in the item's
+    currency are summed.  ``status`` is ``under``, ``exact`` or ``over``.
+    """
+    edges = distinct_edges(vbfa, ["RFWRT", "WAERS"])
+    cancelled = edges.where(edge_kind(INVOICE, CANCELLATION)).select(
+        "MANDT", F.col("VBELV").alias("VBELN"), F.col("POSNV").alias("POSNN"))
+    invoices = edges.where(F.col("VBTYP_N") == INVOICE).join(cancelled, ["MANDT", "VBELN", "POSNN"], "left_anti")
+    deliveries = edges.where(edge_kind(ORDER, [DELIVERY, RETURNS_DELIVERY])).select(
+        "MANDT", F.col("VBELV").alias("order_doc"), F.col("POSNV").alias("order_item"),
+        F.col("VBELN").alias("VBELV"), F.col("POSNN").alias("POSNV"))
+    via_delivery = invoices.where(F.col("VBTYP_V").isin(DELIVERY, RETURNS_DELIVERY)).join(
+        deliveries, ["MANDT", "VBELV", "POSNV"]).select(
+        "MANDT", F.col("order_doc").alias("VBELN"), F.col("order_item").alias("POSNR"), "RFWRT", "WAERS")
+    direct = invoices.where(F.col("VBTYP_V") == ORDER).select(
+        "MANDT", F.col("VBELV").alias("VBELN"), F.col("POSNV").alias("POSNR"), "RFWRT", "WAERS")
+    invoiced = via_delivery.unionByName(direct).groupBy("MANDT", "VBELN", "POSNR", "WAERS").agg(
+        F.sum("RFWRT").alias("invoiced_value"))
+    items = vbap.select(*ITEM, "WAERK", "NETWR").where(F.col("NETWR").isNotNull()).distinct()
+    joined = items.join(invoiced, (items["MANDT"] == invoiced["MANDT"]) & (items["VBELN"] == invoiced["VBELN"])
+                        & (items["POSNR"] == invoiced["POSNR"]) & (items["WAERK"] == invoiced["WAERS"]), "inner")
+    out = joined.select(items["MANDT"], items["VBELN"], items["POSNR"], items["WAERK"],
+                        items["NETWR"].alias("order_value"),
+                        F.col("invoiced_value").cast("decimal(25,2)").alias("invoiced_value"))
+    status = (F.when(F.col("invoiced_value") < F.col("order_value"), "under")
+              .when(F.col("invoiced_value") == F.col("order_value"), "exact").otherwise("over"))
+    return out.withColumn("difference", F.col("invoiced_value") - F.col("order_value")).withColumn("status", status)
+
+
+INVOICED_VS_ORDERED_VALUE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM vbfa),
+c AS (SELECT MANDT, VBELV, POSNV FROM e WHERE VBTYP_V = 'M' AND VBTYP_N = 'N'),
+inv AS (SELECT * FROM e WHERE VBTYP_N = 'M'
+        AND NOT EXISTS (SELECT 1 FROM c WHERE c.MANDT = e.MANDT AND c.VBELV = e.VBELN AND c.POSNV = e.POSNN)),
+d AS (SELECT * FROM e WHERE VBTYP_V = 'C' AND VBTYP_N IN ('J', 'T')),
+p AS (SELECT d.MANDT, d.VBELV AS VBELN, d.POSNV AS POSNR, inv.RFWRT, inv.WAERS FROM inv JOIN d
+        ON inv.MANDT = d.MANDT AND inv.VBELV = d.VBELN AND inv.POSNV = d.POSNN WHERE inv.VBTYP_V IN ('J', 'T')
+      UNION ALL
+      SELECT MANDT, VBELV, POSNV, RFWRT, WAERS FROM inv WHERE VBTYP_V = 'C'),
+s AS (SELECT MANDT, VBELN, POSNR, WAERS, sum(RFWRT) AS invoiced_value FROM p GROUP BY ALL),
+i AS (SELECT DISTINCT MANDT, VBELN, POSNR, WAERK, NETWR FROM vbap WHERE NETWR IS NOT NULL)
+SELECT i.MANDT, i.VBELN, i.POSNR, i.WAERK, i.NETWR AS order_value, s.invoiced_value,
+       s.invoiced_value - i.NETWR AS difference,
+       CASE WHEN s.invoiced_value < i.NETWR THEN 'under' WHEN s.invoiced_value = i.NETWR THEN 'exact' ELSE 'over' END
+         AS status
+FROM i JOIN s ON i.MANDT = s.MANDT AND i.VBELN = s.VBELN AND i.POSNR = s.POSNR AND i.WAERK = s.WAERS
+"""
+
+
+def delivery_backlog_ageing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ErpTables(spark, data_dir)
+    return delivery_backlog_ageing(t.vbak, t.vbap, t.vbfa)
+
+
+def invoiced_vs_ordered_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ErpTables(spark, data_dir)
+    return invoiced_vs_ordered_value(t.vbap, t.vbfa)

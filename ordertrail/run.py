@@ -29,7 +29,8 @@ JOB_MODULES = {
     "plans.fulfillment": [
         "document_flow_open", "fulfillment_reconciled", "fulfillment_from_change_log", "open_order_backlog",
         "delivery_fill_rate_by_material", "unbilled_deliveries", "partial_delivery_items",
-        "split_billing_deliveries", "over_delivered_items", "over_billed_items",
+        "split_billing_deliveries", "over_delivered_items", "over_billed_items", "delivery_backlog_ageing",
+        "invoiced_vs_ordered_value",
     ],
     "plans.billing": ["billing_by_month_currency", "cancelled_invoices", "returns_by_material"],
     "plans.sales": [

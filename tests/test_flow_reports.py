@@ -64,3 +64,30 @@ def test_flow_report_matches_sql(spark, name, folder):
     df = job(spark, d)
     assert_schema(df, ddl)
     assert_same_rows(df, duck_for(d), sql)
+
+
+ADDED = {
+    "delivery_backlog_ageing": (f.delivery_backlog_ageing_job, f.DELIVERY_BACKLOG_AGEING_SQL,
+                                "MANDT string, VKORG string, VRKME string, age_band string, as_of date, "
+                                "items bigint, open_qty decimal(26,3)"),
+    "invoiced_vs_ordered_value": (f.invoiced_vs_ordered_value_job, f.INVOICED_VS_ORDERED_VALUE_SQL,
+                                  "MANDT string, VBELN string, POSNR string, WAERK string, "
+                                  "order_value decimal(15,2), invoiced_value decimal(25,2), "
+                                  "difference decimal(26,2), status string"),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(ADDED))
+def test_added_report_matches_sql(spark, name, folder):
+    job, sql, ddl = ADDED[name]
+    d = data_dir(folder)
+    df = job(spark, d)
+    assert_schema(df, ddl)
+    assert_same_rows(df, duck_for(d), sql)
+
+
+def test_backlog_ageing_bands_cover_the_backlog(spark):
+    d = data_dir("sf0.01")
+    ageing = f.delivery_backlog_ageing_job(spark, d)
+    assert ageing.agg({"items": "sum"}).collect()[0][0] == f.open_order_backlog_job(spark, d).count()

@@ -1,4 +1,4 @@
-"""Run one job over a data folder and write its result as Parquet.
+"""Run one job over a data folder and write its result as a new version of a Parquet table.
 
     spark-submit --py-files ordertrail.zip -m ordertrail.run sales_fulfillment s3://erp/tables s3://erp/reports/sf
     python -m ordertrail.run fulfillment_reconciled /data/erp /data/out/fulfillment
@@ -70,14 +70,15 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ordertrail.run", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
-    parser.add_argument("output", help="where the result is written as Parquet (replaced if present)")
+    parser.add_argument("output", help="table folder; each run adds a new committed version")
     args = parser.parse_args(argv)
 
     from ordertrail.session import build_session
+    from ordertrail.sources.writes import write_version
 
     job = find_job(args.job)
     spark = build_session(app_name=f"ordertrail-{args.job}")
-    job(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    write_version(job(spark, args.data_dir), args.output)
 
 
 if __name__ == "__main__":

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.sources.writes import read_latest, write_version
+
 # Header extract fields, in file order.
 HEADER_FIELDS = ["MANDT", "VBELN", "ERDAT", "ERZET", "ERNAM", "AUART", "NETWR", "WAERK", "VKORG", "VTWEG",
                  "SPART", "KUNNR", "BSTNK"]
@@ -82,37 +84,40 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def write_parsed(parsed: DataFrame, path: str) -> None:
-    """Write good and quarantined lines in one pass, as ``outcome=loaded`` and
-    ``outcome=quarantined`` under ``path``, replacing an earlier run.
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``outcome`` = ``loaded`` or ``quarantined``."""
+    return parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined"))
+
 
-    Both outcomes are committed by one job, so a rerun after a stop midway
-    leaves exactly one copy of every line.
+def write_parsed(parsed: DataFrame, path: str) -> str:
+    """Write good and quarantined lines in one pass as a new version of the
+    table at ``path`` (``outcome=loaded`` and ``outcome=quarantined``).
+
+    Both outcomes are committed together, so a rerun after a stop midway
+    leaves exactly one copy of every line in the latest version.
     """
-    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
-    parsed.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return write_version(with_outcome(parsed), path, partition_by=["outcome"])
+
+
+PARSED_SCHEMA = (
+    "file_name string, line_no bigint, line string, reason string, MANDT string, VBELN string, "
+    "ERDAT date, ERZET string, ERNAM string, AUART string, NETWR decimal(15,2), WAERK string, "
+    "VKORG string, VTWEG string, SPART string, KUNNR string, BSTNK string, outcome string"
+)
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
-    """The typed header table written by :func:`write_parsed`."""
+    """The typed header table written by :func:`write_parsed` (latest version)."""
     return _read_outcome(spark, path, "loaded", LOADED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantine table written by :func:`write_parsed`."""
+    """The quarantine table written by :func:`write_parsed` (latest version)."""
     return _read_outcome(spark, path, "quarantined", QUARANTINE_COLUMNS)
 
 
 def _read_outcome(spark: SparkSession, path: str, outcome: str, columns: list[str]) -> DataFrame:
-    schema = (
-        "file_name string, line_no bigint, line string, reason string, MANDT string, VBELN string, "
-        "ERDAT date, ERZET string, ERNAM string, AUART string, NETWR decimal(15,2), WAERK string, "
-        "VKORG string, VTWEG string, SPART string, KUNNR string, BSTNK string, outcome string"
-    )
-    return (
-        spark.read.schema(schema).option("basePath", path).parquet(path)
-        .where(F.col("outcome") == outcome).select(*columns)
-    )
+    return read_latest(spark, path, PARSED_SCHEMA).where(F.col("outcome") == outcome).select(*columns)
 
 
 def lines_from_text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over appended change-log and extract files.
 
-Every job keeps its progress in a checkpoint folder and writes its output
-per micro-batch id, so a restart after a stop replays at most the unfinished
-batch and overwrites its output instead of adding to it.
+Every job keeps its progress in a checkpoint folder.  Outputs are either
+written through Spark's exactly-once file sink or, from ``foreachBatch``, into
+attempt folders that count only once a commit marker names them, so a restart
+replays at most the unfinished batch and never deletes or duplicates output.
 """

@@ -15,8 +15,8 @@ rows is written as the bucket's version for that batch id, and a manifest row
 per bucket records it.  Untouched buckets keep their files, so a batch costs
 in proportion to the buckets it touches, not to the whole table.  Deciding
 deletes stay in the table as tombstones and are filtered out on read.  A
-replayed batch rewrites the same versions from the same previous ones, so
-restarts neither lose nor repeat changes.
+replayed batch writes a fresh attempt from the same previous versions, and
+only committed attempts are read, so restarts neither lose nor repeat changes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,15 @@ from pyspark.sql import functions as F
 from ordertrail.operators.changelog import DELETE_FLAG, KNOWN_FLAGS, flag_precedence
 from ordertrail.schemas import CDC_COLUMNS, ITEM_KEY, column_names, schema_of
 from ordertrail.session import new_run_dir
-from ordertrail.streaming.common import file_stream, last_committed, mark_committed, run_to_end
+from ordertrail.streaming.common import (
+    attempt_path,
+    committed_attempts,
+    file_stream,
+    last_committed,
+    mark_committed,
+    new_attempt,
+    run_to_end,
+)
 
 KEYS = list(ITEM_KEY)
 DEFAULT_BUCKETS = 64
@@ -59,36 +67,42 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
 
 
-def _version_path(output: str, batch_id: int, bucket: int) -> str:
-    return f"{output}/data/v={batch_id}/bucket={bucket}"
+def _bucket_path(output: str, batch_id: int, attempt: str, bucket: int) -> str:
+    return f"{attempt_path(output, 'data', batch_id, attempt)}/bucket={bucket}"
 
 
-def _latest_versions(spark: SparkSession, output: str, below: int | None) -> dict[int, int]:
-    """Latest written version per bucket among batches before ``below`` (all if None).
+def _latest_versions(spark: SparkSession, output: str, below: int) -> dict[int, tuple[int, str]]:
+    """Per bucket, the latest committed (batch id, attempt) among batches before ``below``.
 
     One row per bucket reaches the driver: at most the number of buckets.
     """
+    committed = committed_attempts(spark, output)
+    if committed is None:
+        return {}
     try:
-        manifest = spark.read.schema("batch_id bigint, bucket int").parquet(f"{output}/_manifest")
-    except AnalysisException:  # no batch has written yet
+        manifest = spark.read.schema("batch_id bigint, attempt string, bucket int").parquet(f"{output}/_manifest")
+    except AnalysisException:
         return {}
-    if below is not None:
-        manifest = manifest.where(F.col("batch_id") < below)
-    rows = manifest.groupBy("bucket").agg(F.max("batch_id").alias("v")).collect()
-    return {r.bucket: r.v for r in rows}
+    latest = (
+        manifest.join(committed, ["batch_id", "attempt"]).where(F.col("batch_id") < below)
+        .groupBy("bucket").agg(F.max(F.struct("batch_id", "attempt")).alias("v"))
+        .select("bucket", "v.batch_id", "v.attempt").collect()
+    )
+    return {r.bucket: (r.batch_id, r.attempt) for r in latest}
 
 
-def _read_buckets(spark: SparkSession, output: str, versions: dict[int, int]) -> DataFrame:
+def _read_buckets(spark: SparkSession, output: str, versions: dict[int, tuple[int, str]]) -> DataFrame:
     schema = schema_of("vbap_changes")
     if not versions:
         return spark.createDataFrame([], schema)
-    paths = [_version_path(output, v, b) for b, v in sorted(versions.items())]
+    paths = [_bucket_path(output, v, a, b) for b, (v, a) in sorted(versions.items())]
     return spark.read.schema(schema).parquet(*paths)
 
 
 def _merge_batch(output: str, buckets: int):
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        attempt = new_attempt()
         changed = updates.select("_row.*").withColumn("bucket", _bucket(buckets)).persist()
         touched = sorted(r.bucket for r in changed.select("bucket").distinct().collect())
         if touched:
@@ -96,11 +110,12 @@ def _merge_batch(output: str, buckets: int):
             previous = _read_buckets(spark, output, {b: before[b] for b in touched if b in before})
             kept = previous.join(changed.select(*KEYS), KEYS, "left_anti").withColumn("bucket", _bucket(buckets))
             rows = kept.unionByName(changed)
-            (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{output}/data/v={batch_id}"))
-            spark.createDataFrame([(batch_id, b) for b in touched], "batch_id bigint, bucket int").write.mode(
-                "append").parquet(f"{output}/_manifest")
-        mark_committed(spark, output, batch_id)
+            (rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+             .parquet(attempt_path(output, "data", batch_id, attempt)))
+            spark.createDataFrame([(batch_id, attempt, b) for b in touched],
+                                  "batch_id bigint, attempt string, bucket int").write.mode("append").parquet(
+                f"{output}/_manifest")
+        mark_committed(spark, output, batch_id, attempt)
         changed.unpersist()
 
     return merge
@@ -130,7 +145,7 @@ def start_current_items_stream(
 def read_current_items(spark: SparkSession, output: str) -> DataFrame:
     """The current items as of the last committed batch (tombstones removed)."""
     last = last_committed(spark, output)
-    versions = {} if last is None else _latest_versions(spark, output, below=last + 1)
+    versions = {} if last is None else _latest_versions(spark, output, below=last[0] + 1)
     rows = _read_buckets(spark, output, versions)
     return rows.where(F.col("operation_flag") != DELETE_FLAG).select(*_item_columns())
 
@@ -161,8 +176,9 @@ def start_hourly_activity_stream(
     stream = file_stream(spark, source_dir, schema_of("vbap_changes"), file_glob, max_files_per_trigger)
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(_counts_path(output, batch_id))
-        mark_committed(counts.sparkSession, output, batch_id)
+        attempt = new_attempt()
+        counts.write.mode("errorifexists").parquet(attempt_path(output, "counts", batch_id, attempt))
+        mark_committed(counts.sparkSession, output, batch_id, attempt)
 
     return (
         hourly_activity_stream(stream).writeStream.outputMode("complete")
@@ -173,15 +189,12 @@ def start_hourly_activity_stream(
     )
 
 
-def _counts_path(output: str, batch_id: int) -> str:
-    return f"{output}/counts/v={batch_id}"
-
-
 def read_hourly_activity(spark: SparkSession, output: str) -> DataFrame:
-    batch_id = last_committed(spark, output)
-    if batch_id is None:
+    last = last_committed(spark, output)
+    if last is None:
         return spark.createDataFrame([], "window_start timestamp, operation_flag string, row_count bigint")
-    return spark.read.parquet(_counts_path(output, batch_id)).select("window_start", "operation_flag", "row_count")
+    return spark.read.parquet(attempt_path(output, "counts", *last)).select(
+        "window_start", "operation_flag", "row_count")
 
 
 def current_items_job(spark: SparkSession, source_dir: str, output: str, checkpoint: str,

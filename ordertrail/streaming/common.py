@@ -1,7 +1,16 @@
-"""Shared pieces of the streaming jobs."""
+"""Shared pieces of the streaming jobs.
+
+Batch outputs written from ``foreachBatch`` go to a folder unique to the
+attempt (``v=<batch id>/a=<attempt>``); a ``_committed`` table records which
+attempt of which batch completed.  A batch replayed after a failure writes a
+new attempt beside the old one instead of overwriting it, and readers only
+look at committed attempts.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +39,33 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def mark_committed(spark: SparkSession, output: str, batch_id: int) -> None:
-    """Record that the output of ``batch_id`` is complete."""
-    spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def attempt_path(output: str, kind: str, batch_id: int, attempt: str) -> str:
+    return f"{output}/{kind}/v={batch_id}/a={attempt}"
+
+
+def mark_committed(spark: SparkSession, output: str, batch_id: int, attempt: str) -> None:
+    """Record that ``attempt`` of ``batch_id`` wrote its output completely."""
+    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append").parquet(
         f"{output}/_committed")
 
 
-def last_committed(spark: SparkSession, output: str) -> int | None:
-    """The greatest committed batch id under ``output`` (one small aggregate), or None."""
+def committed_attempts(spark: SparkSession, output: str) -> DataFrame | None:
+    """One committed attempt per batch id (the greatest, if a batch committed twice)."""
     try:
-        marks = spark.read.schema("batch_id bigint").parquet(f"{output}/_committed")
+        marks = spark.read.schema("batch_id bigint, attempt string").parquet(f"{output}/_committed")
     except AnalysisException:
         return None
-    return marks.agg(F.max("batch_id")).collect()[0][0]
+    return marks.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def last_committed(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """The greatest committed batch id with its attempt, or None."""
+    attempts = committed_attempts(spark, output)
+    if attempts is None:
+        return None
+    row = attempts.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return (row[0].batch_id, row[0].attempt) if row else None

@@ -1,8 +1,9 @@
 """Streaming load of header extract lines into the typed table and quarantine.
 
-Each micro-batch is parsed exactly like the batch load and written, good and
-bad lines together, under the batch id; a replayed batch overwrites its own
-folder, so a restart neither loses nor repeats a line.
+Each micro-batch is parsed exactly like the batch load and appended through
+Spark's file sink, partitioned by outcome.  The sink's own commit log makes
+the output exactly-once: files of a batch that did not commit are never read,
+so a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -10,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.session import new_run_dir
 from ordertrail.schemas import schema_of
-from ordertrail.sources.header_extract import LOADED_COLUMNS, QUARANTINE_COLUMNS, parse_header_lines, write_parsed
-from ordertrail.streaming.common import file_stream, run_to_end
-
-_PARSED_SCHEMA = (
-    "file_name string, line_no bigint, line string, reason string, MANDT string, VBELN string, "
-    "ERDAT date, ERZET string, ERNAM string, AUART string, NETWR decimal(15,2), WAERK string, "
-    "VKORG string, VTWEG string, SPART string, KUNNR string, BSTNK string, outcome string, batch_id bigint"
+from ordertrail.session import new_run_dir
+from ordertrail.sources.header_extract import (
+    LOADED_COLUMNS,
+    PARSED_SCHEMA,
+    QUARANTINE_COLUMNS,
+    parse_header_lines,
+    with_outcome,
 )
+from ordertrail.streaming.common import file_stream, run_to_end
 
 
 def start_header_extract_stream(
@@ -31,21 +32,18 @@ def start_header_extract_stream(
     max_files_per_trigger: int | None = None,
 ):
     stream = file_stream(spark, source_dir, schema_of("vbak_extract"), file_glob, max_files_per_trigger)
-
-    def write(lines: DataFrame, batch_id: int) -> None:
-        write_parsed(parse_header_lines(lines), f"{output}/batch_id={batch_id}")
-
     return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
+        with_outcome(parse_header_lines(stream)).writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
 def _read(spark: SparkSession, output: str, outcome: str, columns: list[str]) -> DataFrame:
-    return (
-        spark.read.schema(_PARSED_SCHEMA).option("basePath", output).parquet(output)
-        .where(F.col("outcome") == outcome).select(*columns)
-    )
+    return spark.read.schema(PARSED_SCHEMA).parquet(output).where(F.col("outcome") == outcome).select(*columns)
 
 
 def read_stream_loaded(spark: SparkSession, output: str) -> DataFrame:

@@ -7,6 +7,7 @@ import importlib
 import pytest
 
 from ordertrail import run
+from ordertrail.sources.writes import read_latest
 from tests.conftest import data_dir
 
 
@@ -25,4 +26,6 @@ def test_unknown_job_is_refused():
 def test_runner_writes_result(spark, tmp_path):
     out = str(tmp_path / "out")
     run.main(["order_intake_by_month", data_dir("sf0.001"), out])
-    assert spark.read.parquet(out).count() == run.find_job("order_intake_by_month")(spark, data_dir("sf0.001")).count()
+    run.main(["order_intake_by_month", data_dir("sf0.001"), out])
+    want = run.find_job("order_intake_by_month")(spark, data_dir("sf0.001")).count()
+    assert read_latest(spark, out).count() == want

@@ -121,8 +121,8 @@ def test_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     one = table.slice(0, 1)
     pq.write_table(one, tmp_path / "in" / "changes_001.parquet")
     got = current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=16)
-    written = [p.name for p in (out / "data" / "v=1").iterdir() if p.name.startswith("bucket=")]
+    written = list((out / "data" / "v=1").glob("a=*/bucket=*"))
     assert len(written) == 1
-    assert len([p for p in (out / "data" / "v=0").iterdir() if p.name.startswith("bucket=")]) > 1
+    assert len(list((out / "data" / "v=0").glob("a=*/bucket=*"))) > 1
     want = latest_by_key(spark.read.parquet(str(tmp_path / "in")))
     assert rows_of(got.collect()) == rows_of(want.collect())

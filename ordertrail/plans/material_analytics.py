@@ -85,7 +85,12 @@ def frequent_material_pairs(vbap: DataFrame, min_share: float = 0.001, min_order
             F.lit(None).cast("bigint").alias("order_count"), F.lit(None).cast("double").alias("support"),
         ).where(F.lit(False))
     min_support = (bounds["m"] - 0.5) / bounds["total"]
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets.select("items"))
+    # Each partition mines the conditional trees of its items; spreading the
+    # items over several tasks per core keeps a pattern-rich item from
+    # serialising the search.
+    parts = 4 * vbap.sparkSession.sparkContext.defaultParallelism
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts).fit(
+        baskets.select("items"))
     pairs = model.freqItemsets.where(F.size("items") == 2).select(
         F.array_sort("items").alias("items"), F.col("freq").alias("order_count"))
     a = F.split(F.col("items")[0], "\u0001")

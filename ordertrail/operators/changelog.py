@@ -149,7 +149,7 @@ def current_state_as_replicated(
     flag: str = "operation_flag",
     drop_columns: Sequence[str] = CDC_COLUMNS,
 ) -> DataFrame:
-    """Current rows exactly as the replication view of the warehouse derives them.
+    """Current rows exactly as the published replication view derives them.
 
     1. per key, t = latest stamp among 'I' and 'U' rows;
     2. a key has an effective delete when one of its 'D' rows is later than t;

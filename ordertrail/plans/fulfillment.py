@@ -1,6 +1,6 @@
 """Corrected fulfilment figures from the document flow.
 
-Unlike the warehouse report, these count each distinct edge once, keep
+Unlike the published fulfilment report, these count each distinct edge once, keep
 deliveries that are not yet invoiced, and sum deliveries and invoices per
 order item before joining, so a delivery's quantity is never repeated per
 invoice line.  Every per-item figure is an aggregate with a map-side partial
@@ -489,10 +489,10 @@ def delivery_backlog_ageing(vbak: DataFrame, vbap: DataFrame, vbfa: DataFrame, a
     headers = header_attributes(vbak, ["VKORG"])
     backlog = open_order_backlog(vbak, vbap, vbfa).join(headers, ["MANDT", "VBELN"], "left")
     if as_of is None:
-        reference = vbfa.agg(F.max("ERDAT").alias("as_of")).withColumn("_k", F.lit(1))
+        as_of_row = vbfa.agg(F.max("ERDAT").alias("as_of")).withColumn("_k", F.lit(1))
     else:
-        reference = backlog.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"), F.lit(1).alias("_k"))
-    aged = backlog.withColumn("_k", F.lit(1)).join(F.broadcast(reference), "_k").withColumn(
+        as_of_row = backlog.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"), F.lit(1).alias("_k"))
+    aged = backlog.withColumn("_k", F.lit(1)).join(F.broadcast(as_of_row), "_k").withColumn(
         "days_overdue", F.datediff("as_of", "requested_date"))
     band = F.when(F.col("requested_date").isNull(), "no_date")
     for label, low, high in AGE_BANDS:

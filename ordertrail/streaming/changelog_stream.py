@@ -74,7 +74,7 @@ def _bucket_path(output: str, batch_id: int, attempt: str, bucket: int) -> str:
 def _latest_versions(spark: SparkSession, output: str, below: int) -> dict[int, tuple[int, str]]:
     """Per bucket, the latest committed (batch id, attempt) among batches before ``below``.
 
-    One row per bucket reaches the driver: at most the number of buckets.
+    One row per bucket reaches the Spark driver: at most the number of buckets.
     """
     committed = committed_attempts(spark, output)
     if committed is None:

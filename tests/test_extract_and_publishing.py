@@ -20,7 +20,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_for, rows_of
 
 
 def brute_force(line: str):
-    """Reference parse of one line with Python's csv module: (reason, fields)."""
+    """Brute-force parse of one line with Python's csv module: (reason, fields)."""
     if line.endswith("\r"):
         line = line[:-1]
     if line == "":

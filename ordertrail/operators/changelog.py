@@ -92,13 +92,15 @@ def deciding_rows(
     order += [F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie_breakers)]
     carried = log.columns if columns is None else [
         c for c in log.columns if c in set(columns) | {*keys, ts, flag}]
-    row = F.struct(*[F.col(c) for c in carried]).alias("_row")
+    # One flat struct (ordering fields, then the row's columns in order):
+    # compared field by field exactly like a nested row, but cheaper to build
+    # and compare.
     best = (
         valid_changes(log, keys, ts, flag)
         .groupBy(*keys)
-        .agg(F.max(F.struct(*order, row)).alias("_best"))
+        .agg(F.max(F.struct(*order, *[F.col(c) for c in carried])).alias("_best"))
     )
-    return best.select("_best._row.*")
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in carried])
 
 
 def latest_by_key(

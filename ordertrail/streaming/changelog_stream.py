@@ -59,8 +59,8 @@ def deciding_rows_stream(changes: DataFrame, tie_breakers=("KWMENG", "NETWR")) -
     )
     order = [F.col("recordstamp").alias("_ts"), flag_precedence().alias("_rank")]
     order += [F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie_breakers)]
-    row = F.struct(*[F.col(c) for c in changes.columns]).alias("_row")
-    return valid.groupBy(*KEYS).agg(F.max(F.struct(*order, row)).alias("_best")).select("_best._row")
+    best = valid.groupBy(*KEYS).agg(F.max(F.struct(*order, *[F.col(c) for c in changes.columns])).alias("_best"))
+    return best.select(F.struct(*[F.col(f"_best.{c}").alias(c) for c in changes.columns]).alias("_row"))
 
 
 def _bucket(buckets: int):

@@ -16,6 +16,7 @@ from ordertrail.operators.flow import (
 )
 from ordertrail.sources.tables import ErpTables
 
+
 def _zero():
     return F.lit(0).cast("decimal(25,2)")
 
@@ -34,8 +35,10 @@ def billing_by_month_currency(vbfa: DataFrame) -> DataFrame:
         edges.where(is_invoice | is_cancel)
         .groupBy("MANDT", "WAERS", month_start("ERDAT").alias("month"))
         .agg(
-            F.coalesce(F.sum(F.when(is_invoice, F.col("RFWRT"))), _zero()).cast("decimal(25,2)").alias("invoiced_value"),
-            F.coalesce(F.sum(F.when(is_cancel, F.col("RFWRT"))), _zero()).cast("decimal(25,2)").alias("cancelled_value"),
+            F.coalesce(F.sum(F.when(is_invoice, F.col("RFWRT"))), _zero())
+            .cast("decimal(25,2)").alias("invoiced_value"),
+            F.coalesce(F.sum(F.when(is_cancel, F.col("RFWRT"))), _zero())
+            .cast("decimal(25,2)").alias("cancelled_value"),
         )
     )
     return agg.withColumn("net_value", F.col("invoiced_value") - F.col("cancelled_value"))

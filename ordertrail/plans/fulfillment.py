@@ -27,6 +27,8 @@ from ordertrail.operators.headers import distinct_items, header_attributes, not_
 from ordertrail.sources.tables import ErpTables
 
 ITEM = ["MANDT", "VBELN", "POSNR"]
+
+
 def _zero():
     return F.lit(0).cast("decimal(25,3)")
 

@@ -205,3 +205,17 @@ def test_invoice_in_other_currency_splits_summary(spark):
 def test_returns_delivery_kind_counts_like_delivery(spark):
     before = report_rows(views(*tables(spark))[2])
     assert report_rows(views(*tables(spark, dl2_kind="T"))[2]) == before
+
+
+@pytest.mark.parametrize("variation", [
+    {}, {"texts": TEXTS + [("M1", "D", "Schraube")]}, {"texts": TEXTS + [("M1", "D", "Bolt")]},
+    {"status_rows": [(o, s) for o, _, _, _, _, s in ORDERS if o != "SO2"]},
+    {"status_rows": [(o, s) for o, _, _, _, _, s in ORDERS] + [("DL2", "C"), ("DL2", "C")]},
+    {"invoice_currency": {"IN3": "GBP"}},
+])
+def test_summing_before_the_text_join_gives_the_same_summary(spark, variation):
+    mara, makt, vbak, vbap, vbfa, vbup = tables(spark, **variation)
+    _, summary, _ = views(mara, makt, vbak, vbap, vbfa, vbup)
+    early = r.billing_summary_from_flow(r.sd_document_flow(vbfa), r.sales_orders(vbak, vbap),
+                                        r.materials_md(mara, makt), r.sd_status_items(vbup))
+    assert sorted(map(tuple, early.collect()), key=str) == sorted(map(tuple, summary.collect()), key=str)

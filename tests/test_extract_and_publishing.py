@@ -163,3 +163,23 @@ def test_lines_from_text_files_numbers_lines_per_file(spark, tmp_path):
     parsed = {r.line_no: r.reason for r in parse_header_lines(lines_from_text_files(spark, str(folder))).collect()
               if r.file_name.endswith("00002.csv")}
     assert parsed[2] == "empty_line" and parsed[1] == "field_count"
+
+
+def test_publishing_without_replace_refuses_an_existing_view(spark):
+    d = data_dir("sf0.001")
+    df = spark.read.parquet(f"{d}/vbup.parquet")
+    p.publish_view(spark, "status_once", r.sd_status_items(df), replace=True)
+    with pytest.raises(Exception, match="already exists|TEMP_TABLE_OR_VIEW_ALREADY_EXISTS"):
+        p.publish_view(spark, "status_once", r.sd_status_items(df), replace=False)
+    assert spark.table("status_once").count() == df.count()
+
+
+def test_full_width_sales_orders_label_every_field(spark):
+    d = data_dir("sf0.001")
+    vbak, vbap = spark.read.parquet(f"{d}/vbak.parquet"), spark.read.parquet(f"{d}/vbap.parquet")
+    narrow = r.sales_orders(vbak, vbap)
+    full = r.sales_orders(vbak, vbap, full=True)
+    assert full.columns[:len(narrow.columns)] == narrow.columns
+    assert len(full.columns) == len(set(c.lower() for c in full.columns))
+    assert {"NetValueoftheSalesOrderinDocumentCurrency_NETWR", "NetPrice_NETWR", "SoldtoParty_KUNNR"} <= set(full.columns)
+    assert full.count() == narrow.count()

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ordertrail.operators.changelog import latest_by_key
 from ordertrail.plans.extract import extract_line_quarantine, load_header_extract
@@ -126,3 +127,20 @@ def test_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     assert len(list((out / "data" / "v=0").glob("a=*/bucket=*"))) > 1
     want = latest_by_key(spark.read.parquet(str(tmp_path / "in")))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_uncommitted_attempt_is_invisible(spark, tmp_path):
+    from ordertrail.streaming.changelog_stream import read_current_items
+
+    src = data_dir("sf0.001") + "/vbap_changes.parquet"
+    (tmp_path / "in").mkdir()
+    pq.write_table(pq.read_table(src), tmp_path / "in" / "changes_000.parquet")
+    out = tmp_path / "out"
+    before = current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=4)
+    # Simulate a batch that wrote its data and manifest and then stopped before committing.
+    stray = spark.read.parquet(src).limit(3).withColumn("operation_flag", F.lit("I"))
+    stray.write.parquet(str(out / "data" / "v=7" / "a=stopped" / "bucket=0"))
+    spark.createDataFrame([(7, "stopped", 0)], "batch_id bigint, attempt string, bucket int").write.mode(
+        "append").parquet(str(out / "_manifest"))
+    after = read_current_items(spark, str(out))
+    assert rows_of(after.collect()) == rows_of(before.collect())

@@ -106,6 +106,19 @@ def business_transaction_groups(vbfa: DataFrame) -> DataFrame:
         "MANDT", F.col("doc").alias("document"), F.col("label").alias("group_id"), "group_size")
 
 
+BUSINESS_TRANSACTION_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT MANDT, VBELV AS a, VBELN AS b FROM vbfa
+                     UNION SELECT DISTINCT MANDT, VBELN, VBELV FROM vbfa),
+n AS (SELECT DISTINCT MANDT, a AS doc FROM e),
+r(MANDT, doc, other) AS (
+  SELECT MANDT, doc, doc FROM n
+  UNION
+  SELECT r.MANDT, r.doc, e.b FROM r JOIN e ON e.MANDT = r.MANDT AND e.a = r.other)
+SELECT MANDT, doc AS document, min(other) AS group_id, count(DISTINCT other) AS group_size
+FROM r GROUP BY MANDT, doc
+"""
+
+
 def document_chain_closure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_chain_closure(ErpTables(spark, data_dir).vbfa)
 

@@ -30,6 +30,14 @@ REPORTING_VIEWS = (
 REPLICATED_TABLES = ("mara", "makt", "vbak", "vbap", "vbfa", "vbup")
 
 
+CREATE_REPLICATION_TABLES_SQL = """
+SELECT table_name, CAST(count(*) + 3 AS INTEGER) AS column_count, CAST(0 AS BIGINT) AS row_count
+FROM information_schema.columns
+WHERE table_name IN ('mara', 'makt', 'vbak', 'vbap', 'vbfa', 'vbup')
+GROUP BY table_name
+"""
+
+
 def publish_view(spark: SparkSession, name: str, df: DataFrame, replace: bool = True) -> DataFrame:
     """Register ``df`` as the view ``name`` and return the view as read back.
 

@@ -164,6 +164,12 @@ def hourly_activity_stream(changes: DataFrame) -> DataFrame:
     )
 
 
+CHANGE_LOG_HOURLY_ACTIVITY_SQL = """
+SELECT date_trunc('hour', recordstamp) AS window_start, operation_flag, count(*) AS row_count
+FROM vbap_changes WHERE recordstamp IS NOT NULL GROUP BY date_trunc('hour', recordstamp), operation_flag
+"""
+
+
 def start_hourly_activity_stream(
     spark: SparkSession,
     source_dir: str,

@@ -61,3 +61,9 @@ def test_groups_match_union_find(spark, folder):
     assert_schema(df, "MANDT string, document string, group_id string, group_size bigint")
     got = {(r.MANDT, r.document): (r.group_id, r.group_size) for r in df.collect()}
     assert got == union_find_groups(d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_groups_match_recursive_sql(spark, folder):
+    d = data_dir(folder)
+    assert_same_rows(n.business_transaction_groups_job(spark, d), duck_for(d), n.BUSINESS_TRANSACTION_GROUPS_SQL)

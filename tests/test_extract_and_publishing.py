@@ -183,3 +183,8 @@ def test_full_width_sales_orders_label_every_field(spark):
     assert len(full.columns) == len(set(c.lower() for c in full.columns))
     assert {"NetValueoftheSalesOrderinDocumentCurrency_NETWR", "NetPrice_NETWR", "SoldtoParty_KUNNR"} <= set(full.columns)
     assert full.count() == narrow.count()
+
+
+def test_replication_tables_match_sql(spark):
+    d = data_dir("sf0.01")
+    assert_same_rows(p.create_replication_tables_job(spark, d), duck_for(d), p.CREATE_REPLICATION_TABLES_SQL)

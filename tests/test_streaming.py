@@ -144,3 +144,14 @@ def test_uncommitted_attempt_is_invisible(spark, tmp_path):
         "append").parquet(str(out / "_manifest"))
     after = read_current_items(spark, str(out))
     assert rows_of(after.collect()) == rows_of(before.collect())
+
+
+def test_hourly_stream_job_matches_sql(spark):
+    from ordertrail.streaming.changelog_stream import (
+        CHANGE_LOG_HOURLY_ACTIVITY_SQL,
+        change_log_hourly_activity_stream_job,
+    )
+    from tests.conftest import assert_same_rows, duck_for
+
+    d = data_dir("sf0.01")
+    assert_same_rows(change_log_hourly_activity_stream_job(spark, d), duck_for(d), CHANGE_LOG_HOURLY_ACTIVITY_SQL)

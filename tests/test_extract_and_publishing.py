@@ -188,3 +188,15 @@ def test_full_width_sales_orders_label_every_field(spark):
 def test_replication_tables_match_sql(spark):
     d = data_dir("sf0.01")
     assert_same_rows(p.create_replication_tables_job(spark, d), duck_for(d), p.CREATE_REPLICATION_TABLES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["load", "quarantine", "reconciliation"])
+def test_extract_queries_match_sql(spark, folder, name):
+    d = data_dir(folder)
+    job, sql = {
+        "load": (x.load_header_extract_job, x.LOAD_HEADER_EXTRACT_SQL),
+        "quarantine": (x.extract_line_quarantine_job, x.EXTRACT_LINE_QUARANTINE_SQL),
+        "reconciliation": (x.extract_vs_header_reconciliation_job, x.EXTRACT_VS_HEADER_RECONCILIATION_SQL),
+    }[name]
+    assert_same_rows(job(spark, d), duck_for(d), sql)

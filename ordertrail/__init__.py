@@ -13,6 +13,7 @@ Layout:
   document-flow edges, header attributes, top-k).
 * ``plans``     -- the reports and checks, one function per query.
 * ``streaming`` -- Structured Streaming jobs over appended log and extract files.
+* ``run``       -- command-line runner: ``python -m ordertrail.run <job> <data_dir> <output>``.
 """
 
 __version__ = "0.1.0"

@@ -59,3 +59,20 @@ def test_state_as_of_after_last_stamp_equals_latest(spark):
     late = c.vbap_state_as_of_job(spark, d, as_of="2100-01-01 00:00:00")
     now = c.vbap_latest_by_key_job(spark, d)
     assert late.exceptAll(now).count() == 0 and now.exceptAll(late).count() == 0
+
+
+def test_row_order_does_not_matter(spark):
+    from pyspark.sql import functions as F
+
+    from ordertrail.operators.changelog import current_state_as_replicated, latest_by_key
+    from ordertrail.plans.fulfillment import fulfillment_reconciled
+    from tests.conftest import rows_of
+
+    d = data_dir("odd")
+    log = spark.read.parquet(f"{d}/vbap_changes.parquet")
+    shuffled = log.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
+    for rule in (latest_by_key, current_state_as_replicated):
+        assert rows_of(rule(shuffled).collect()) == rows_of(rule(log).collect())
+    vbak, vbap, vbfa = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("vbak", "vbap", "vbfa"))
+    mixed = [df.repartition(5, F.rand(seed=11)) for df in (vbak, vbap, vbfa)]
+    assert rows_of(fulfillment_reconciled(*mixed).collect()) == rows_of(fulfillment_reconciled(vbak, vbap, vbfa).collect())

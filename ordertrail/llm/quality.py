@@ -126,15 +126,16 @@ def quality_probability(voted: DataFrame, votes: Sequence[str]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace ``text`` by its ``SIGNALS``, the rules' votes and ``quality``, the posterior probability.
+def judge_quality(df: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add the ``SIGNALS`` of each text, the rules' votes and ``quality``, the posterior probability.
 
-    The signals are written once to the checkpoint folder, since the model needs
-    all documents' votes before it can judge one.  On a null or empty text every
-    rule abstains, so it gets the share of good documents.  An empty table gives
-    an empty one; repeated rows stay.
+    ``text`` itself is dropped unless ``keep_text``.  The rest is written once to
+    the checkpoint folder, since the model needs all documents' votes before it can
+    judge one.  On a null or empty text every rule abstains, so it gets the share of
+    good documents.  An empty table gives an empty one; repeated rows stay.
     """
-    signals = stored(add_signals(df, text).drop(text), "quality-signals")
+    signals = add_signals(df, text)
+    signals = stored(signals if keep_text else signals.drop(text), "quality-signals")
     votes = {f"vote_{name}": rule for name, rule in quality_rules().items()}
     voted = signals.withColumns(votes)
     return voted.withColumn("quality", quality_probability(voted, list(votes)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,44 +59,35 @@ def material_heavy_hitters_approx(vbap: DataFrame, share: float = 0.01) -> DataF
         "MANDT", "MATNR", "approx_items")
 
 
-def frequent_material_pairs(vbap: DataFrame, min_share: float = 0.001, min_orders: int = 2) -> DataFrame:
+def frequent_material_pairs(
+    vbap: DataFrame, min_share: float = 0.001, min_orders: int = 2, block: int = 1000
+) -> DataFrame:
     """Pairs of materials found together in many orders of one client.
 
     A pair qualifies when it occurs in at least max(``min_orders``,
-    ceil(``min_share`` * orders of the client)) baskets.  Frequent itemsets
-    come from Spark ML's distributed FP-Growth, which grows patterns from
-    per-item conditional trees instead of listing every pair of every basket.
-    Items are tagged with their client so that clients never mix.
+    ceil(``min_share`` * orders of the client)) baskets.  Materials in fewer
+    orders are dropped first, since none of their pairs can qualify; the pairs of
+    each order are then summed where they arise.  An order of more than ``block``
+    materials is split, so that its pairs are listed by several tasks.
     """
     items = (
         vbap.where(F.col("MATNR").isNotNull() & not_rejected())
         .select("MANDT", "VBELN", "MATNR").distinct()
     )
-    baskets = items.groupBy("MANDT", "VBELN").agg(
-        F.collect_set(F.concat_ws("\u0001", "MANDT", "MATNR")).alias("items"))
-    per_client = baskets.groupBy("MANDT").agg(F.count(F.lit(1)).alias("orders")).withColumn(
+    per_client = items.groupBy("MANDT").agg(F.count_distinct("VBELN").alias("orders")).withColumn(
         "min_orders", F.greatest(F.lit(min_orders), F.ceil(F.col("orders") * F.lit(min_share))))
-    # One row per client: the smallest threshold drives the itemset search.
-    bounds = per_client.agg(F.min("min_orders").alias("m"), F.sum("orders").alias("total")).collect()[0]
-    if not bounds["total"]:
-        return per_client.select(
-            "MANDT", F.lit(None).cast("string").alias("material_a"), F.lit(None).cast("string").alias("material_b"),
-            F.lit(None).cast("bigint").alias("order_count"), F.lit(None).cast("double").alias("support"),
-        ).where(F.lit(False))
-    min_support = (bounds["m"] - 0.5) / bounds["total"]
-    # Each partition mines the conditional trees of its items; spreading the
-    # items over several tasks per core keeps a pattern-rich item from
-    # serialising the search.
-    parts = 4 * vbap.sparkSession.sparkContext.defaultParallelism
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0, numPartitions=parts).fit(
-        baskets.select("items"))
-    pairs = model.freqItemsets.where(F.size("items") == 2).select(
-        F.array_sort("items").alias("items"), F.col("freq").alias("order_count"))
-    a = F.split(F.col("items")[0], "\u0001")
-    b = F.split(F.col("items")[1], "\u0001")
-    pairs = pairs.select(a[0].alias("MANDT"), a[1].alias("material_a"), b[1].alias("material_b"),
-                         "order_count", b[0].alias("_client_b")).where(F.col("MANDT") == F.col("_client_b"))
-    return pairs.join(per_client, "MANDT").where(F.col("order_count") >= F.col("min_orders")).select(
+    frequent = items.groupBy("MANDT", "MATNR").agg(F.count(F.lit(1)).alias("n")).join(per_client, "MANDT").where(
+        F.col("n") >= F.col("min_orders")).select("MANDT", "MATNR")
+    baskets = items.join(frequent, ["MANDT", "MATNR"]).groupBy("MANDT", "VBELN").agg(
+        F.collect_list("MATNR").alias("items")).where(F.size("items") > 1)
+    blocks = F.ceil(F.size("items") / F.lit(block)).cast("int")
+    first = baskets.select("MANDT", "VBELN", blocks.alias("blocks"), F.explode("items").alias("material_a"))
+    first = first.withColumn("part", F.pmod(F.hash("material_a"), F.col("blocks"))).drop("blocks")
+    second = baskets.select("MANDT", "VBELN", "items", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("part"))
+    second = second.select("MANDT", "VBELN", "part", F.explode("items").alias("material_b"))
+    pairs = first.join(second, ["MANDT", "VBELN", "part"]).where("material_a < material_b")
+    counted = pairs.groupBy("MANDT", "material_a", "material_b").agg(F.count(F.lit(1)).alias("order_count"))
+    return counted.join(per_client, "MANDT").where(F.col("order_count") >= F.col("min_orders")).select(
         "MANDT", "material_a", "material_b", "order_count",
         (F.col("order_count") / F.col("orders")).cast("double").alias("support"),
     )

@@ -29,14 +29,15 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # One field per match.  A comma is put in front of the line and every match
 # starts at the comma before its field, so no match is ever empty: the field is
-# either a quoted run with doubled inner quotes or a run without comma or quote.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# made of closed quoted runs and of characters that are neither comma nor quote.
+# The quantifiers never give back what they took, so long fields need no stack.
+_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
-_UNQUOTE = """transform(_tokens, t -> CASE WHEN t = '' THEN NULL
-                                      WHEN startswith(t, '"') THEN replace(substring(t, 2, length(t) - 2), '""', '"')
-                                      ELSE t END)"""
+_UNQUOTE = """transform(_tokens, t -> nullif(CASE
+                      WHEN startswith(t, '"') AND endswith(t, '"') THEN replace(substring(t, 2, length(t) - 2), '""', '"')
+                      ELSE t END, ''))"""
 
 
 def parse_header_lines(lines: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def parse_header_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("_fields", F.expr(_UNQUOTE))
     raw = {name: F.col("_fields")[i] for i, name in enumerate(HEADER_FIELDS)}
     # Re-joining the tokens gives back the line only if every character was
-    # consumed by a field: otherwise a quote was left open or stood mid-field.
+    # consumed by a field: otherwise a quote was left open.
     well_formed = (F.size("_tokens") == len(HEADER_FIELDS)) & (
         F.array_join("_tokens", ",") == F.col("_text"))
     erdat = F.try_to_date(raw["ERDAT"], "yyyy-MM-dd")

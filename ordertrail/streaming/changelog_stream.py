@@ -219,13 +219,17 @@ def hourly_activity_job(spark: SparkSession, source_dir: str, output: str, check
     return read_hourly_activity(spark, output)
 
 
-def vbap_incremental_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the item change log of ``data_dir`` into a current-item table under the checkpoint root."""
-    run = new_run_dir(spark, "vbap_incremental_stream")
+def vbap_incremental_stream_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the item change log of ``data_dir`` into a current-item table.
+
+    Table and progress are kept in ``run_dir``; a call with the same folder goes on
+    where the last one stopped.  By default it is a new one under the checkpoint root.
+    """
+    run = run_dir or new_run_dir(spark, "vbap_incremental_stream")
     return current_items_job(spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="vbap_changes.parquet")
 
 
-def change_log_hourly_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the item change log of ``data_dir`` into hourly change counts."""
-    run = new_run_dir(spark, "change_log_hourly_activity_stream")
+def change_log_hourly_activity_stream_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the item change log of ``data_dir`` into hourly change counts, kept like the item table."""
+    run = run_dir or new_run_dir(spark, "change_log_hourly_activity_stream")
     return hourly_activity_job(spark, data_dir, f"{run}/table", f"{run}/checkpoint", file_glob="vbap_changes.parquet")

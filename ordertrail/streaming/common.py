@@ -25,7 +25,14 @@ def file_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files matching ``file_glob`` as they appear in ``source_dir``."""
+    """Stream the Parquet files matching ``file_glob`` as they appear in ``source_dir``.
+
+    A table may be a single file or, as Spark writes it, a folder of files: if
+    ``file_glob`` names a folder, its files are streamed.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{file_glob}")
+    if "*" not in file_glob and table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        source_dir, file_glob = f"{source_dir}/{file_glob}", "*.parquet"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

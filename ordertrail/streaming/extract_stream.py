@@ -61,8 +61,11 @@ def header_extract_stream_job(spark: SparkSession, source_dir: str, output: str,
     return read_stream_loaded(spark, output)
 
 
-def header_extract_stream_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the header extract lines of ``data_dir`` into the typed table and quarantine."""
-    run = new_run_dir(spark, "header_extract_stream_load")
+def header_extract_stream_load_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the header extract lines of ``data_dir`` into the typed table and quarantine.
+
+    A call with the ``run_dir`` of an earlier one only loads new files.
+    """
+    run = run_dir or new_run_dir(spark, "header_extract_stream_load")
     return header_extract_stream_job(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
                                      file_glob="vbak_extract.parquet")

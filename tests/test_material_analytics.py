@@ -62,3 +62,11 @@ def test_frequent_pairs_match_brute_force(spark, folder):
     df = m.frequent_material_pairs_job(spark, d)
     assert_schema(df, "MANDT string, material_a string, material_b string, order_count bigint, support double")
     assert_same_rows(df, duck_for(d), m.FREQUENT_MATERIAL_PAIRS_SQL)
+
+
+def test_material_pairs_of_large_equal_orders(spark):
+    rows = [("100", order, f"M{i:03d}", None) for order in ("1", "2") for i in range(80)]
+    vbap = spark.createDataFrame(rows, "MANDT string, VBELN string, MATNR string, ABGRU string")
+    pairs = m.frequent_material_pairs(vbap, block=7).collect()
+    assert len(pairs) == 80 * 79 // 2
+    assert {(p.order_count, p.support) for p in pairs} == {(2, 1.0)}

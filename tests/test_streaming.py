@@ -155,3 +155,21 @@ def test_hourly_stream_job_matches_sql(spark):
 
     d = data_dir("sf0.01")
     assert_same_rows(change_log_hourly_activity_stream_job(spark, d), duck_for(d), CHANGE_LOG_HOURLY_ACTIVITY_SQL)
+
+
+def test_streams_read_tables_stored_as_folders_and_go_on_where_they_stopped(spark, tmp_path):
+    from ordertrail.streaming import changelog_stream, extract_stream
+
+    for name in ("vbap_changes", "vbak_extract"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(str(tmp_path / "data" / f"{name}.parquet"))
+    single, folder = data_dir("sf0.001"), str(tmp_path / "data")
+    for i, job in enumerate((
+        changelog_stream.vbap_incremental_stream_job,
+        changelog_stream.change_log_hourly_activity_stream_job,
+        extract_stream.header_extract_stream_load_job,
+    )):
+        run_dir = str(tmp_path / f"run{i}")
+        found = job(spark, folder, run_dir).count()
+        assert found == job(spark, single).count() > 0
+        assert job(spark, folder, run_dir).count() == found

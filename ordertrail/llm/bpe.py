@@ -46,14 +46,13 @@ class UnitCache:
 
     ``learn`` gives the token ids of new units as little-endian unsigned 32-bit
     integers; they are kept, because most units of a corpus occur again.
+    Beyond ``memory`` units, only those of the texts at hand stay.
     ``special`` maps special tokens, which count wherever they are written out
     in a text, to their ids.
     """
 
-    MEMORY = 1_000_000
-
-    def __init__(self, learn: Callable[[set[str]], dict[str, bytes]], special: dict[str, int]):
-        self.learn, self.special = learn, special
+    def __init__(self, learn: Callable[[set[str]], dict[str, bytes]], special: dict[str, int], memory: int = 1_000_000):
+        self.learn, self.special, self.memory = learn, special, memory
         self.splits = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.known: dict[str, bytes] = {}
 
@@ -70,8 +69,8 @@ class UnitCache:
         units = [[s] if s in self.special else UNITS.findall(s) for s in segments]
         distinct = set(chain.from_iterable(units))
         missing = distinct.difference(self.known)
-        if missing and len(self.known) + len(missing) > self.MEMORY:
-            self.known, missing = {}, distinct
+        if missing and len(self.known) + len(missing) > self.memory:
+            self.known = {u: self.known[u] for u in distinct - missing}
         for token in missing & self.special.keys():
             self.known[token] = self.special[token].to_bytes(4, "little")
         if missing := missing - self.special.keys():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,15 @@ def tokenizer(definition: bytes) -> UnitCache:
         library = Tokenizer.from_str(definition.decode())
 
         def learn(units: set[str]) -> dict[str, bytes]:
-            units = list(units)
-            found = library.encode_batch_fast(units, add_special_tokens=False)
-            return {u: np.array(e.ids, "<u4").tobytes() for u, e in zip(units, found)}
+            known = {}
+            # The library's results take far more memory than the ids in them.
+            for batch in batched(units, 10_000):
+                found = library.encode_batch_fast(list(batch), add_special_tokens=False)
+                known.update((u, np.array(e.ids, "<u4").tobytes()) for u, e in zip(batch, found))
+            return known
 
         special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-        _CACHES[key] = UnitCache(learn, special)
+        _CACHES[key] = UnitCache(learn, special, memory=300_000)
     return _CACHES[key]
 
 

@@ -179,6 +179,8 @@ def identify_language(
         return pa.array([{"lang": a, "score": b} for a, b in found], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     rest = [c for c in df.columns if c not in (output, score)]
+    # So marked, Spark does not compute it once more for a filter on the result.
+    identified = identified.asNondeterministic()
     found = df.select(*rest, identified(F.col(text)).alias("_identified"))
     return found.select(*rest, F.col("_identified.lang").alias(output), F.col("_identified.score").alias(score))
 

@@ -131,14 +131,17 @@ def effective_deletes(
     """Delete rows stamped strictly after their key's latest upsert.
 
     Repeated delete rows each appear.  Keys with only deletes give nothing.
-    Columns: the key, the delete's stamp and ``last_upsert``.
+    Columns: the key, the delete's stamp and ``last_upsert``.  Deletes meet
+    their key's latest upsert per hour, so those of a hot key spread out.
     """
     latest = last_stamps(log, keys, ts, flag).where(
         F.col("last_upsert").isNotNull() & (F.col("last_delete") > F.col("last_upsert"))
     )
-    deletes = keyed_changes(log, keys, ts).where(F.col(flag) == DELETE_FLAG).select(*keys, ts)
+    deletes = keyed_changes(log, keys, ts).where(F.col(flag) == DELETE_FLAG).select(
+        *keys, ts, F.date_trunc("hour", F.col(ts)).alias("_hour"))
+    hours = deletes.select(*keys, "_hour").distinct().join(latest.select(*keys, "last_upsert"), list(keys))
     return (
-        deletes.join(latest.select(*keys, "last_upsert"), list(keys), "inner")
+        deletes.join(hours, [*keys, "_hour"], "inner")
         .where(F.col(ts) > F.col("last_upsert"))
         .select(*keys, ts, "last_upsert")
     )

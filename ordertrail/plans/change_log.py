@@ -44,9 +44,10 @@ def vbap_latest_by_key(vbap_changes: DataFrame) -> DataFrame:
 def vbap_state_as_of(vbap_changes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Sales items as they stood at ``as_of``: the latest-change rule over earlier rows.
 
-    The stamp filter is pushed into the Parquet scan.
+    ``as_of`` is a time in UTC, whatever the session's zone.  The stamp filter is
+    pushed into the Parquet scan.
     """
-    return latest_by_key(vbap_changes.where(F.col("recordstamp") <= F.lit(as_of).cast("timestamp")))
+    return latest_by_key(vbap_changes.where(F.col("recordstamp") <= F.lit(f"{as_of}Z").cast("timestamp")))
 
 
 def vbap_effective_deletes(vbap_changes: DataFrame) -> DataFrame:
@@ -239,12 +240,12 @@ def vbap_merge_into_snapshot(vbap: DataFrame, vbap_changes: DataFrame) -> DataFr
     """Apply the change log to the item snapshot: upserts replace, deletes remove.
 
     Keys the log decides take the deciding row's values with AEDAT set to the
-    date of its stamp; keys the log does not touch keep their snapshot row
-    (identical repeats once).  Columns follow the snapshot.
+    date of its stamp in UTC; keys the log does not touch keep their snapshot
+    row (identical repeats once).  Columns follow the snapshot.
     """
     decided = deciding_rows(vbap_changes)
     live = decided.where(F.col("operation_flag") != DELETE_FLAG).withColumn(
-        "AEDAT", F.to_date("recordstamp")
+        "AEDAT", F.date_from_unix_date(F.floor(F.unix_seconds("recordstamp") / 86400).cast("int"))
     )
     kept = vbap.distinct().join(decided.select(*KEYS), KEYS, "left_anti")
     cols = vbap.columns

@@ -36,7 +36,7 @@ def document_chain_closure(vbfa: DataFrame) -> DataFrame:
     steps = distinct_edges(vbfa).select(
         "MANDT", F.col("VBELV").alias("src_doc"), F.col("POSNV").alias("src_item"),
         F.col("VBELN").alias("dst_doc"), F.col("POSNN").alias("dst_item"),
-    ).distinct()
+    ).distinct().checkpoint()
     starts = vbfa.where(F.col("VBTYP_V") == ORDER).select(
         "MANDT", F.col("VBELV").alias("SalesOrder"), F.col("POSNV").alias("SalesItem")).distinct()
 
@@ -86,7 +86,7 @@ def business_transaction_groups(vbfa: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(vbfa.sparkSession)
     links = vbfa.select("MANDT", F.col("VBELV").alias("a"), F.col("VBELN").alias("b")).distinct()
-    both = links.unionByName(links.select("MANDT", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = links.unionByName(links.select("MANDT", F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     nodes = both.select("MANDT", F.col("a").alias("doc")).distinct()
     labels = nodes.withColumn("label", F.col("doc")).checkpoint()
     while True:

@@ -531,7 +531,8 @@ def invoiced_vs_ordered_value(vbap: DataFrame, vbfa: DataFrame) -> DataFrame:
     Invoice edges reach an item directly (order -> invoice) or through its
     deliveries (delivery -> invoice); cancelled invoice items (with an invoice
     -> cancellation edge) do not count, and only invoices in the item's
-    currency are summed.  ``status`` is ``under``, ``exact`` or ``over``.
+    currency are summed; an item without any has an invoiced value of 0.
+    ``status`` is ``under``, ``exact`` or ``over``.
     """
     edges = distinct_edges(vbfa, ["RFWRT", "WAERS"])
     cancelled = edges.where(edge_kind(INVOICE, CANCELLATION)).select(
@@ -549,10 +550,10 @@ def invoiced_vs_ordered_value(vbap: DataFrame, vbfa: DataFrame) -> DataFrame:
         F.sum("RFWRT").alias("invoiced_value"))
     items = vbap.select(*ITEM, "WAERK", "NETWR").where(F.col("NETWR").isNotNull()).distinct()
     joined = items.join(invoiced, (items["MANDT"] == invoiced["MANDT"]) & (items["VBELN"] == invoiced["VBELN"])
-                        & (items["POSNR"] == invoiced["POSNR"]) & (items["WAERK"] == invoiced["WAERS"]), "inner")
+                        & (items["POSNR"] == invoiced["POSNR"]) & (items["WAERK"] == invoiced["WAERS"]), "left")
     out = joined.select(items["MANDT"], items["VBELN"], items["POSNR"], items["WAERK"],
                         items["NETWR"].alias("order_value"),
-                        F.col("invoiced_value").cast("decimal(25,2)").alias("invoiced_value"))
+                        F.coalesce("invoiced_value", F.lit(0)).cast("decimal(25,2)").alias("invoiced_value"))
     status = (F.when(F.col("invoiced_value") < F.col("order_value"), "under")
               .when(F.col("invoiced_value") == F.col("order_value"), "exact").otherwise("over"))
     return out.withColumn("difference", F.col("invoiced_value") - F.col("order_value")).withColumn("status", status)
@@ -568,13 +569,13 @@ p AS (SELECT d.MANDT, d.VBELV AS VBELN, d.POSNV AS POSNR, inv.RFWRT, inv.WAERS F
         ON inv.MANDT = d.MANDT AND inv.VBELV = d.VBELN AND inv.POSNV = d.POSNN WHERE inv.VBTYP_V IN ('J', 'T')
       UNION ALL
       SELECT MANDT, VBELV, POSNV, RFWRT, WAERS FROM inv WHERE VBTYP_V = 'C'),
-s AS (SELECT MANDT, VBELN, POSNR, WAERS, sum(RFWRT) AS invoiced_value FROM p GROUP BY ALL),
-i AS (SELECT DISTINCT MANDT, VBELN, POSNR, WAERK, NETWR FROM vbap WHERE NETWR IS NOT NULL)
-SELECT i.MANDT, i.VBELN, i.POSNR, i.WAERK, i.NETWR AS order_value, s.invoiced_value,
-       s.invoiced_value - i.NETWR AS difference,
-       CASE WHEN s.invoiced_value < i.NETWR THEN 'under' WHEN s.invoiced_value = i.NETWR THEN 'exact' ELSE 'over' END
-         AS status
-FROM i JOIN s ON i.MANDT = s.MANDT AND i.VBELN = s.VBELN AND i.POSNR = s.POSNR AND i.WAERK = s.WAERS
+s AS (SELECT MANDT, VBELN, POSNR, WAERS, sum(RFWRT) AS value FROM p GROUP BY ALL),
+i AS (SELECT DISTINCT MANDT, VBELN, POSNR, WAERK, NETWR FROM vbap WHERE NETWR IS NOT NULL),
+j AS (SELECT i.*, coalesce(s.value, 0) AS invoiced_value FROM i LEFT JOIN s
+      ON i.MANDT = s.MANDT AND i.VBELN = s.VBELN AND i.POSNR = s.POSNR AND i.WAERK = s.WAERS)
+SELECT MANDT, VBELN, POSNR, WAERK, NETWR AS order_value, invoiced_value, invoiced_value - NETWR AS difference,
+       CASE WHEN invoiced_value < NETWR THEN 'under' WHEN invoiced_value = NETWR THEN 'exact' ELSE 'over' END AS status
+FROM j
 """
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail.plans import reporting as r
 from ordertrail.session import new_run_dir
 from ordertrail.sources.replication import create_replication_tables
-from ordertrail.sources.tables import ErpTables
+from ordertrail.sources.tables import ErpTables, table_path
 
 # Published views, in dependency order.
 REPORTING_VIEWS = (
@@ -64,7 +64,9 @@ def publish_reporting_views(spark: SparkSession, tables: ErpTables, replace: boo
     publish_view(spark, "sales_status_items", r.sales_status_items(
         spark.table("sd_document_flow"), spark.table("sales_orders"), spark.table("materials_md"),
         spark.table("sd_status_items")), replace)
-    publish_view(spark, "billing_summary", r.billing_summary(spark.table("sales_status_items")), replace)
+    publish_view(spark, "billing_summary", r.billing_summary_from_flow(
+        spark.table("sd_document_flow"), spark.table("sales_orders"), spark.table("materials_md"),
+        spark.table("sd_status_items")), replace)
     return publish_view(spark, "sales_fulfillment", r.sales_fulfillment(
         spark.table("sales_orders"), spark.table("billing_summary")), replace)
 
@@ -74,7 +76,6 @@ def publish_reporting_views_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def create_replication_tables_job(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Create the six empty replication tables, typed after the loaded tables."""
-    t = ErpTables(spark, data_dir)
-    sources = {name: getattr(t, name).schema for name in REPLICATED_TABLES}
+    """Create the six empty replication tables with the columns that the stored tables have."""
+    sources = {name: spark.read.parquet(table_path(data_dir, name)).schema for name in REPLICATED_TABLES}
     return create_replication_tables(spark, sources, location or new_run_dir(spark, "replication"))

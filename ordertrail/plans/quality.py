@@ -92,11 +92,15 @@ WHERE VBTYP_V = 'C'
 def _key_repeats(df: DataFrame, key: list[str]) -> DataFrame:
     """Per key with two or more rows: row_count and distinct_rows.
 
-    Rows are first counted per distinct row (nulls equal), then per key; both
+    Rows are first counted per key and content (nulls equal), then per key; both
     steps are aggregates with map-side combining, so a heavily repeated key
-    is never gathered row by row.
+    is never gathered row by row.  128 bits of hashes stand for the content, so
+    that only they and the key are shuffled.
     """
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # The hash functions skip nulls, so the places of nulls are hashed as well.
+    content = [*df.columns, F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])]
+    variants = df.groupBy(*key, F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"))
     return variants.groupBy(*key).agg(
         F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     ).where(F.col("row_count") >= 2)

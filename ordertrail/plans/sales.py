@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordertrail.functions.dates import days_between, month_start
 from ordertrail.functions.status import decode_status
 from ordertrail.operators.headers import header_attributes, sales_order_items
+from ordertrail.operators.salting import salt_of, with_every_salt
 from ordertrail.operators.topk import top_k_per_group
 from ordertrail.sources.tables import ErpTables
 
@@ -168,7 +169,7 @@ def material_price_outliers(vbap: DataFrame, z: float = 3.0) -> DataFrame:
 
     Group statistics are an aggregate joined back to the items, so a material
     carrying a large share of all items is summarised map-side rather than
-    gathered in one task as a window would.
+    gathered in one task as a window would; the join back is salted.
     """
     group = ["MANDT", "MATNR", "VRKME", "WAERK"]
     items = (
@@ -181,7 +182,8 @@ def material_price_outliers(vbap: DataFrame, z: float = 3.0) -> DataFrame:
     stats = items.groupBy(*group).agg(
         F.avg("unit_price").alias("group_mean"), F.stddev_pop("unit_price").alias("group_std")
     ).where(F.col("group_std") > 0)
-    return items.join(stats, group, "inner").where(
+    salted = items.withColumn("salt", salt_of("VBELN", "POSNR"))
+    return salted.join(with_every_salt(stats), [*group, "salt"], "inner").where(
         F.abs(F.col("unit_price") - F.col("group_mean")) > F.lit(z) * F.col("group_std")
     ).select("MANDT", "VBELN", "POSNR", "MATNR", "VRKME", "WAERK", "unit_price", "group_mean", "group_std")
 

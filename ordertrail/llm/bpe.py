@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator
@@ -15,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm.common import SLICE_CHARS, in_slices, read_documents, tokenizer_file
+from ordertrail.llm.common import SLICE_CHARS, in_slices, kept, read_documents, tokenizer_file
 from ordertrail.llm.merges import MergeRules
 
 # Unicode white space, as a character class.
@@ -149,17 +148,6 @@ class BpeCodec:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_CODECS: dict[bytes, BpeCodec] = {}
-
-
-def codec(definition: bytes) -> BpeCodec:
-    """The codec of a tokenizer file, kept between the tasks of one Python worker."""
-    key = hashlib.sha256(definition).digest()
-    if key not in _CODECS:
-        _CODECS[key] = BpeCodec(definition)
-    return _CODECS[key]
-
-
 def encode_texts(df: DataFrame, definition: bytes, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the token ids of each text as ``output`` (array of int).
 
@@ -169,7 +157,7 @@ def encode_texts(df: DataFrame, definition: bytes, text: str = "text", output: s
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        coder = codec(definition)
+        coder = kept(BpeCodec, definition)
         encoded = [e for group in in_slices(x.as_py() for x in texts) for e in coder.encode(group)]
         offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
@@ -182,7 +170,7 @@ def decode_ids(df: DataFrame, definition: bytes, ids: str = "token_ids", output:
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        coder = codec(definition)
+        coder = kept(BpeCodec, definition)
         return pa.array([coder.decode(a.values.to_numpy().tolist()) if a.is_valid else "" for a in arrays], pa.string())
 
     return df.withColumn(output, texts(F.col(ids)))

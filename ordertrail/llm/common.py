@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.session import new_run_dir
@@ -13,6 +15,26 @@ from ordertrail.session import new_run_dir
 # so a batch of rows is worked on in slices of about this many characters.
 SLICE_CHARS = 2_000_000
 
+Model = TypeVar("Model")
+_KEPT: dict[tuple, tuple[int, object]] = {}
+
+
+def kept(build: Callable[..., Model], *given: object) -> Model:
+    """``build(*given)``, kept between the tasks of one Python worker.
+
+    A worker lives on through the stages of a job.  When it builds something new,
+    what only earlier stages used goes, so that it never holds all their models.
+    """
+    task = TaskContext.get()
+    stage = task.stageId() if task else -1
+    key = (build, *given)
+    if key not in _KEPT:
+        for other in [k for k, (last, _) in _KEPT.items() if last != stage]:
+            del _KEPT[other]
+    found = _KEPT[key][1] if key in _KEPT else build(*given)
+    _KEPT[key] = stage, found
+    return found
+
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given columns of the documents table in ``data_dir``."""

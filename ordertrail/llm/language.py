@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Mapping
 from math import log2
 
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm.common import in_slices, read_documents
+from ordertrail.llm.common import in_slices, kept, read_documents
 
 UNKNOWN = "und"
 # Characters after which a text's parse starts anew; all stretches are parsed side by side.
@@ -77,7 +76,8 @@ class LanguageModel:
     letters as one blank.
     """
 
-    def __init__(self, learned: Mapping[str, str]):
+    def __init__(self, *texts: tuple[str, str]):
+        learned = dict(texts)
         self.languages = sorted(learned)
         self.code = np.fromiter((OTHER if chr(i).isalpha() else BLANK for i in range(0x110000)), np.uint8, 0x110000)
         letters, times = np.unique(self.points("".join(learned.values())), return_counts=True)
@@ -122,18 +122,6 @@ class LanguageModel:
         return result
 
 
-_MODELS: dict[str, LanguageModel] = {}
-
-
-def model(learned: Mapping[str, str]) -> LanguageModel:
-    """The model of learned texts, kept between the tasks of one Python worker."""
-    key = hashlib.sha256(repr(sorted(learned.items())).encode()).hexdigest()
-    if key not in _MODELS:
-        _MODELS.clear()
-        _MODELS[key] = LanguageModel(learned)
-    return _MODELS[key]
-
-
 def learn_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 100, chars: int = 600
 ) -> dict[str, str]:
@@ -175,7 +163,8 @@ def identify_language(
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def identified(texts: pa.Array) -> pa.Array:
-        found = [r for group in in_slices(x.as_py() for x in texts) for r in model(learned).identify(group)]
+        model = kept(LanguageModel, *learned.items())
+        found = [r for group in in_slices(x.as_py() for x in texts) for r in model.identify(group)]
         return pa.array([{"lang": a, "score": b} for a, b in found], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     rest = [c for c in df.columns if c not in (output, score)]

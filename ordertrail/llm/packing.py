@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import batched
 
@@ -16,31 +17,30 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordertrail.llm.bpe import UnitCache
-from ordertrail.llm.common import in_slices, read_documents, tokenizer_file
+from ordertrail.llm.common import in_slices, kept, read_documents, tokenizer_file
 
+# Units whose ids a worker keeps from one slice of texts to the next.
+UNITS_KEPT = 200_000
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 ARROW_PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
 
-_CACHES: dict[bytes, UnitCache] = {}
-
 
 def tokenizer(definition: bytes) -> UnitCache:
-    """The tokenizer library behind a unit cache, kept between the tasks of one Python worker."""
-    key = hashlib.sha256(definition).digest()
-    if key not in _CACHES:
-        library = Tokenizer.from_str(definition.decode())
+    """The tokenizer library behind a unit cache."""
+    # Each core has a Python worker of its own; threads in it would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    library = Tokenizer.from_str(definition.decode())
 
-        def learn(units: set[str]) -> dict[str, bytes]:
-            known = {}
-            # The library's results take far more memory than the ids in them.
-            for batch in batched(units, 10_000):
-                found = library.encode_batch_fast(list(batch), add_special_tokens=False)
-                known.update((u, np.array(e.ids, "<u4").tobytes()) for u, e in zip(batch, found))
-            return known
+    def learn(units: set[str]) -> dict[str, bytes]:
+        known = {}
+        # The library's results take far more memory than the ids in them.
+        for batch in batched(units, 10_000):
+            found = library.encode_batch_fast(list(batch), add_special_tokens=False)
+            known.update((u, array("I", e.ids).tobytes()) for u, e in zip(batch, found))
+        return known
 
-        special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-        _CACHES[key] = UnitCache(learn, special, memory=300_000)
-    return _CACHES[key]
+    special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
+    return UnitCache(learn, special, memory=UNITS_KEPT)
 
 
 def token_pieces(df: DataFrame, definition: bytes, capacity: int, end_id: int = 0, text: str = "text") -> DataFrame:
@@ -55,8 +55,9 @@ def token_pieces(df: DataFrame, definition: bytes, capacity: int, end_id: int =
     @F.arrow_udf(PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
         rows, end = [], end_id.to_bytes(4, "little")
+        coder = kept(tokenizer, definition)
         for group in in_slices(x.as_py() for x in texts):
-            for ids in tokenizer(definition).encode(group):
+            for ids in coder.encode(group):
                 ids, cuts = ids + end, [0]
                 n = len(ids) // 4
                 cuts += range(n % capacity or capacity, n + 1, capacity)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from itertools import chain
 from typing import NamedTuple
@@ -12,7 +11,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm.common import SLICE_CHARS, in_slices, read_documents, tokenizer_file
+from ordertrail.llm.common import SLICE_CHARS, in_slices, kept, read_documents, tokenizer_file
 from ordertrail.llm.merges import MergeRules
 
 # The model writes a blank as this character, and no piece has one after another
@@ -133,17 +132,6 @@ class TokenCounter:
         return self.run(self.start, maps[0].lead)[1] + maps[0].count
 
 
-_COUNTERS: dict[bytes, TokenCounter] = {}
-
-
-def counter(definition: bytes) -> TokenCounter:
-    """The compiled counter of a model file, kept between the tasks of one Python worker."""
-    key = hashlib.sha256(definition).digest()
-    if key not in _COUNTERS:
-        _COUNTERS[key] = TokenCounter(definition)
-    return _COUNTERS[key]
-
-
 def count_tokens(df: DataFrame, definition: bytes, text: str = "text", output: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each text as ``output`` (long).
 
@@ -154,7 +142,7 @@ def count_tokens(df: DataFrame, definition: bytes, text: str = "text", output: s
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
         groups = in_slices(x.as_py() for x in texts)
-        return pa.array(map(counter(definition).count, chain.from_iterable(groups)), pa.int64())
+        return pa.array(map(kept(TokenCounter, definition).count, chain.from_iterable(groups)), pa.int64())
 
     return df.withColumn(output, counts(F.col(text)))
 

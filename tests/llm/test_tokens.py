@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from ordertrail.llm import bpe, packing, token_counts
+from ordertrail.llm import bpe, common, packing, token_counts
 from ordertrail.llm.common import tokenizer_file
 
 PARTS = [
@@ -24,7 +25,7 @@ def texts():
     return ["", " ", *("".join(chance.choices(PARTS, k=chance.randint(1, 40))) for _ in range(2000))]
 
 
-@pytest.mark.parametrize("codec", [bpe.codec, packing.tokenizer])
+@pytest.mark.parametrize("codec", [bpe.BpeCodec, packing.tokenizer])
 def test_encoding_equals_the_library(texts, codec, monkeypatch):
     definition = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(definition.decode())
@@ -36,7 +37,7 @@ def test_encoding_equals_the_library(texts, codec, monkeypatch):
 
 
 def test_decoding_gives_the_text_back(texts):
-    codec = bpe.codec(tokenizer_file("byte_bpe_50k.json"))
+    codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
     assert [codec.decode(np.frombuffer(ids, "<u4").tolist()) for ids in codec.encode(texts)] == texts
 
 
@@ -45,5 +46,18 @@ def test_counts_equal_the_library_for_any_chunk_size(texts, chunk, monkeypatch):
     monkeypatch.setattr(token_counts, "SLICE_CHARS", chunk)
     definition = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=definition)
-    counter = token_counts.counter(definition)
+    counter = token_counts.TokenCounter(definition)
     assert [counter.count(t) for t in texts] == [len(library.encode(t)) for t in texts]
+
+
+def test_models_of_earlier_stages_are_dropped(monkeypatch):
+    stage = SimpleNamespace(stageId=lambda: number)
+    monkeypatch.setattr(common, "TaskContext", SimpleNamespace(get=lambda: stage))
+    monkeypatch.setattr(common, "_KEPT", {})
+    number = 1
+    first = common.kept(list, "a")
+    assert common.kept(list, "b") == ["b"] and common.kept(list, "a") is first
+    number = 2
+    assert common.kept(list, "a") is first
+    assert common.kept(list, "c") == ["c"]
+    assert [given for _, given in common._KEPT] == ["a", "c"]

@@ -31,12 +31,25 @@ def tokenizer(definition: bytes) -> UnitCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     library = Tokenizer.from_str(definition.decode())
 
+    # Byte-level vocabularies write every byte as one character.
+    size = np.zeros(library.get_vocab_size(), np.int64)
+    for token, i in library.get_vocab().items():
+        size[i] = len(token)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
     def learn(units: set[str]) -> dict[str, bytes]:
+        # Units between white space have the same ids in a row as alone, and the library takes a row much faster.
+        inner = {u for u in units if u[0] in " \n" and not u[-1].isspace()}
         known = {}
-        # The library's results take far more memory than the ids in them.
-        for batch in batched(units, 10_000):
-            found = library.encode_batch_fast(list(batch), add_special_tokens=False)
-            known.update((u, array("I", e.ids).tobytes()) for u, e in zip(batch, found))
+        for batch in batched(inner, 10_000):
+            ids = encode(["".join(batch)])[0]
+            token_ends = np.cumsum(size[np.frombuffer(ids, "<u4")])
+            ends = 4 + 4 * np.searchsorted(token_ends, np.cumsum([len(u.encode()) for u in batch]))
+            known.update((u, ids[a:b]) for u, a, b in zip(batch, [0, *ends.tolist()], ends.tolist()))
+        for batch in batched(units - inner, 10_000):
+            known.update(zip(batch, encode(list(batch))))
         return known
 
     special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}

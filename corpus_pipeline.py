@@ -49,7 +49,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' tokens packed into sequences of 2048."""
-    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    # The earlier stages have filled the executors, so the Python workers keep less here.
+    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), memory=200_000)
 
 
 STAGES = [

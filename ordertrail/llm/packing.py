@@ -19,14 +19,12 @@ from tokenizers import Tokenizer
 from ordertrail.llm.bpe import UnitCache
 from ordertrail.llm.common import in_slices, kept, read_documents, tokenizer_file
 
-# Units whose ids a worker keeps from one slice of texts to the next.
-UNITS_KEPT = 200_000
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 ARROW_PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
 
 
-def tokenizer(definition: bytes) -> UnitCache:
-    """The tokenizer library behind a unit cache."""
+def tokenizer(definition: bytes, memory: int = 1_000_000) -> UnitCache:
+    """The tokenizer library behind a cache of ``memory`` units."""
     # Each core has a Python worker of its own; threads in it would only take memory.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     library = Tokenizer.from_str(definition.decode())
@@ -53,22 +51,23 @@ def tokenizer(definition: bytes) -> UnitCache:
         return known
 
     special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-    return UnitCache(learn, special, memory=UNITS_KEPT)
+    return UnitCache(learn, special, memory)
 
 
-def token_pieces(df: DataFrame, definition: bytes, capacity: int, end_id: int = 0, text: str = "text") -> DataFrame:
+def token_pieces(df: DataFrame, definition: bytes, capacity: int, end_id: int = 0, text: str = "text", memory: int = 1_000_000) -> DataFrame:
     """One row per piece of each text: its columns without ``text``, and piece, start, length, ids_crc32.
 
     A text's tokens are its ids and ``end_id``.  Only a text of more than
     ``capacity`` tokens is cut; its first piece takes what the full ones leave.
     A null or empty text is the end token alone.  Columns of the pieces' names are
-    replaced.
+    replaced.  Each Python worker keeps the ids of up to ``memory`` units of text
+    (about 200 bytes each); fewer take more time and give the same result.
     """
 
     @F.arrow_udf(PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
         rows, end = [], end_id.to_bytes(4, "little")
-        coder = kept(tokenizer, definition)
+        coder = kept(tokenizer, definition, memory)
         for group in in_slices(x.as_py() for x in texts):
             for ids in coder.encode(group):
                 ids, cuts = ids + end, [0]
@@ -142,9 +141,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: list[str], length: str
     return dealt.mapInPandas(packed, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(df: DataFrame, definition: bytes, capacity: int = 2048) -> DataFrame:
-    """Where each piece of the documents ``df`` (doc_id, text) stands in the packed sequences."""
-    pieces = token_pieces(df.select("doc_id", "text"), definition, capacity)
+def packed_documents(df: DataFrame, definition: bytes, capacity: int = 2048, memory: int = 1_000_000) -> DataFrame:
+    """Where each piece of the documents ``df`` (doc_id, text) stands in the packed sequences.
+
+    ``memory`` is the number of units of text whose ids a Python worker keeps.
+    """
+    pieces = token_pieces(df.select("doc_id", "text"), definition, capacity, memory=memory)
     return pack_pieces(pieces, capacity, ["doc_id", "piece", "ids_crc32"])
 
 

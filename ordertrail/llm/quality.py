@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from math import log
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -112,7 +114,8 @@ def quality_probability(voted: DataFrame, votes: Sequence[str]) -> Column:
     """The posterior probability of a good document, as a column over the boolean columns ``votes``.
 
     The model is fitted on the number of documents per vote pattern, of which
-    there are at most two to the power of the number of rules.
+    there are at most two to the power of the number of rules.  A document without
+    any vote is good (1.0), as in the fit, however much junk stands around it.
     """
     patterns = voted.groupBy(*votes).count().collect()
     if not patterns:
@@ -123,7 +126,7 @@ def quality_probability(voted: DataFrame, votes: Sequence[str]) -> Column:
     odds = F.lit(float(prior))
     for column, weight in zip(votes, evidence):
         odds += F.when(F.col(column), float(weight)).otherwise(0.0)
-    return 1 / (1 + F.exp(-odds))
+    return F.when(reduce(or_, map(F.col, votes)), 1 / (1 + F.exp(-odds))).otherwise(1.0)
 
 
 def judge_quality(df: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -131,8 +134,8 @@ def judge_quality(df: DataFrame, text: str = "text", keep_text: bool = False) ->
 
     ``text`` itself is dropped unless ``keep_text``.  The rest is written once to
     the checkpoint folder, since the model needs all documents' votes before it can
-    judge one.  On a null or empty text every rule abstains, so it gets the share of
-    good documents.  An empty table gives an empty one; repeated rows stay.
+    judge one.  On a null or empty text every rule abstains, so it counts as good.
+    An empty table gives an empty one; repeated rows stay.
     """
     signals = add_signals(df, text)
     signals = stored(signals if keep_text else signals.drop(text), "quality-signals")

@@ -129,10 +129,11 @@ def learn_languages(
 
     At most ``texts`` distinct texts of ``chars`` characters are taken per
     language, chosen by a hash of the text so that copies count once and a rerun
-    learns the same.  Rows without language or text are left out.
+    learns the same; the share to choose follows from the number of distinct texts.  Rows without language or text are left out.
     """
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    distinct = F.approx_count_distinct(F.xxhash64(text), 0.02)
+    counts = {r[0]: r[1] for r in labelled.groupBy(lang).agg(distinct).collect()}
     if not counts:
         return {}
     share = F.lit(0.0)

@@ -18,11 +18,26 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
-    """A licence notice in lower-case words, and the phrase in it that must stand in a document."""
+    """A licence notice in lower-case words, and what of it must stand in a document.
+
+    ``phrase`` is searched for; ``proof``, the version or what else tells the notice
+    from that of a similar licence, must then stand in its place relative to it.
+    """
 
     label: str
     words: str
     phrase: str
+    proof: str = ""
+
+
+def versions(label: str, words: str, phrase: str, *forms: str) -> list[Template]:
+    """A notice that ends with a version, in each form of it; the minor number may be missing."""
+    return [Template(label, f"{words} {form}", phrase, form.removesuffix(" 0")) for form in forms]
+
+
+# At least this share of a notice's words must stand in their place: a bare
+# "MIT License" has two of five.
+LEAST_SHARE = 0.4
 
 
 # Short phrases that name a licence by themselves.
@@ -32,15 +47,17 @@ PHRASES = [
     Template("reserved", "all rights reserved", "all rights reserved"),
 ]
 NOTICES = [
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    *versions("apache-2.0", "licensed under the apache license", "apache license", "version 2 0", "v 2 0", "v2 0", "2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa"),
-    Template("gpl-3.0", "this work is licensed under the gnu general public license version 3", "gnu general public license"),
+    *versions("cc-by-nc-4.0", "licensed under cc by nc", "cc by nc", "4 0"),
+    *versions("cc-by-sa-4.0", "licensed under cc by sa", "cc by sa", "4 0"),
+    *versions("gpl-3.0", "this work is licensed under the gnu general public license", "gnu general public license", "version 3", "v 3", "v3", "3"),
+    Template("gpl-3.0", "version 3 of the gnu general public license", "gnu general public license", "version 3"),
+    Template("gpl-3.0", "gnu general public license as published by the free software foundation either version 3", "gnu general public license", "version 3"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license"),
     Template("mit", "released under the mit license", "mit license"),
-    Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted", "obtaining a copy"),
+    *versions("mpl-2.0", "subject to the terms of the mozilla public license", "mozilla public license", "version 2 0", "v 2 0", "v2 0", "2 0"),
 ]
 
 
@@ -77,7 +94,7 @@ def find_licenses(
     Only the places of each phrase's rarest word (the one with the highest inverse
     document frequency) are looked at.  There the phrase must stand in full, and
     the share is that of the template's words which stand in their place relative
-    to it.  A null or empty text has no words and no match; columns that are
+    to it.  A match needs ``LEAST_SHARE`` and the template's proof.  A null or empty text has no words and no match; columns that are
     already called so are replaced.
     """
     anchors = {t: min(t.phrase.split(), key=lambda w: (frequencies.get(w, 0), w)) for t in templates}
@@ -86,16 +103,19 @@ def find_licenses(
     def matches(template: Template, words: Column, places: Column) -> Column:
         whole, phrase = template.words.split(), template.phrase.split()
         anchor = phrase.index(anchors[template])
-        lead = next(i for i in range(len(whole)) if whole[i:i + len(phrase)] == phrase)
+        place = lambda part: next(i for i in range(len(whole)) if whole[i:i + len(part)] == part)
+        lead, proof = place(phrase), template.proof.split()
+        needed = [*enumerate(phrase), *enumerate(proof, place(proof) - lead)]
         at = lambda start, k, word: F.coalesce(F.get(words, start + k) == word, F.lit(False))
         starts = F.filter(
             F.transform(places, lambda p: p - anchor),
-            lambda s: reduce(lambda x, y: x & y, [(s >= 0) & at(s, anchor, phrase[anchor]), *(at(s, k, w) for k, w in enumerate(phrase))]),
+            lambda s: reduce(lambda x, y: x & y, [(s >= 0) & at(s, anchor, phrase[anchor]), *(at(s, k, w) for k, w in needed)]),
         )
         in_place = lambda s: reduce(add, [F.when((s + k >= lead) & at(s, k - lead, w), 1).otherwise(0) for k, w in enumerate(whole)])
-        return F.transform(starts, lambda s: F.struct(
+        found = F.transform(starts, lambda s: F.struct(
             F.lit(template.label).alias("label"), s.cast("long").alias("start"), (in_place(s) / len(whole)).alias("share")
         ))
+        return F.filter(found, lambda m: m.share >= LEAST_SHARE)
 
     rest = [c for c in df.columns if c not in ("n_words", "licenses")]
     split = df.select(*rest, document_words(text).alias("_words"), F.coalesce(F.col(text).rlike(anywhere(rare)), F.lit(False)).alias("_any"))

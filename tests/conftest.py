@@ -36,6 +36,7 @@ def spark(tmp_path_factory):
         app_name="ordertrail-tests",
         shuffle_partitions=4,
         checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")),
+        extra_conf={"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -23,8 +23,9 @@ from ordertrail.operators.changelog import (
     latest_by_key,
     valid_changes,
 )
+from ordertrail.operators.ranges import with_running_total
 from ordertrail.schemas import CDC_COLUMNS, ITEM_KEY, column_names
-from ordertrail.session import new_run_dir
+from ordertrail.session import new_run_dir, written
 from ordertrail.sources.tables import ErpTables
 from ordertrail.sources.writes import write_table
 
@@ -338,3 +339,67 @@ def vbap_merge_into_snapshot_job(spark: SparkSession, data_dir: str, output: str
 def snapshot_vs_log_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ErpTables(spark, data_dir)
     return snapshot_vs_log_reconciliation(t.vbap, t.vbap_changes)
+
+
+# --------------------------------------------------------------------------
+# Upkeep of the log
+# --------------------------------------------------------------------------
+
+def compacted_change_log(vbap_changes: DataFrame, retention: str = DEFAULT_AS_OF) -> DataFrame:
+    """The log without the versions that were superseded before ``retention`` (a time in UTC).
+
+    All valid changes after it stay, and of each item the one earlier change that
+    decides its state then.  A deciding delete stays too: without it an older change that
+    arrives late would bring the item back.  The state at any moment from
+    ``retention`` on is the same as before; repeated rows are kept once.
+    """
+    moment = F.lit(f"{retention}Z").cast("timestamp")
+    later = valid_changes(vbap_changes.where(F.col("recordstamp") > moment)).distinct()
+    return later.unionByName(deciding_rows(vbap_changes.where(F.col("recordstamp") <= moment)))
+
+
+CHANGE_LOG_COMPACTION_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM vbap_changes WHERE {_VALID}),
+old AS (SELECT *, {_DECIDING} AS place FROM v WHERE recordstamp <= TIMESTAMP '{DEFAULT_AS_OF}')
+SELECT * FROM v WHERE recordstamp > TIMESTAMP '{DEFAULT_AS_OF}'
+UNION ALL SELECT * EXCLUDE (place) FROM old WHERE place = 1
+"""
+
+
+def change_log_replication_lag(vbap_arrivals: DataFrame) -> DataFrame:
+    """How many seconds after their stamp the rows of each hour were loaded: least, median, 95th percentile, greatest.
+
+    A percentile is the smallest lag that at least that share of the hour's rows does
+    not exceed.  Rows of one hour and lag are counted first and the counts then
+    added up in order of the lag, so an hour may hold any share of the log.
+    """
+    hour, second = 3_600_000_000, 1_000_000
+    stamp = F.unix_micros("recordstamp")
+    lags = vbap_arrivals.where("recordstamp IS NOT NULL").select(
+        (stamp - F.pmod(stamp, F.lit(hour))).alias("hour"), (F.unix_micros("loaded_at") - stamp).alias("lag"))
+    counts = lags.groupBy("hour", "lag").agg(F.count(F.lit(1)).alias("rows"))
+    counted = with_running_total(counts, ["hour"], [F.col("lag")], "rows")
+
+    def percentile(hundredths: int):
+        return F.min(F.when(100 * (F.col("before") + F.col("rows")) >= hundredths * F.col("total"), F.col("lag"))) / second
+
+    return counted.groupBy("hour").agg(
+        F.sum("rows").alias("row_count"), (F.min("lag") / second).alias("min_lag"), percentile(50).alias("p50_lag"),
+        percentile(95).alias("p95_lag"), (F.max("lag") / second).alias("max_lag"),
+    ).select(F.timestamp_micros("hour").alias("stamp_hour"), "row_count", "min_lag", "p50_lag", "p95_lag", "max_lag")
+
+
+CHANGE_LOG_REPLICATION_LAG_SQL = """
+SELECT date_trunc('hour', recordstamp) AS stamp_hour, count(*) AS row_count, min(lag) AS min_lag,
+       quantile_disc(lag, 0.5) AS p50_lag, quantile_disc(lag, 0.95) AS p95_lag, max(lag) AS max_lag
+FROM (SELECT recordstamp, (epoch_us(loaded_at) - epoch_us(recordstamp)) / 1e6 AS lag FROM vbap_arrivals WHERE recordstamp IS NOT NULL)
+GROUP BY 1
+"""
+
+
+def change_log_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return written(compacted_change_log(ErpTables(spark, data_dir).vbap_changes), "compacted-change-log")
+
+
+def change_log_replication_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_log_replication_lag(ErpTables(spark, data_dir).vbap_arrivals)

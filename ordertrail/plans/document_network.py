@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.flow import ORDER, distinct_edges
-from ordertrail.session import ensure_checkpoint_dir
+from ordertrail.operators.headers import sales_order_items
+from ordertrail.session import ensure_checkpoint_dir, written
 from ordertrail.sources.tables import ErpTables
 
 _START = ["MANDT", "SalesOrder", "SalesItem"]
@@ -28,18 +29,20 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def document_chain_closure(vbfa: DataFrame) -> DataFrame:
-    """Every document item reachable from each sales order item, with the
-    fewest steps (breadth-first).  Cycles end the search; a start item that
-    reaches itself is listed with its depth."""
+def flow_steps(vbfa: DataFrame) -> DataFrame:
+    """Each distinct step of the flow from a document item to a following one, checkpointed."""
     ensure_checkpoint_dir(vbfa.sparkSession)
-    steps = distinct_edges(vbfa).select(
+    return distinct_edges(vbfa).select(
         "MANDT", F.col("VBELV").alias("src_doc"), F.col("POSNV").alias("src_item"),
         F.col("VBELN").alias("dst_doc"), F.col("POSNN").alias("dst_item"),
     ).distinct().checkpoint()
-    starts = vbfa.where(F.col("VBTYP_V") == ORDER).select(
-        "MANDT", F.col("VBELV").alias("SalesOrder"), F.col("POSNV").alias("SalesItem")).distinct()
 
+
+def reached_from(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every document item that the flow reaches from each of ``starts`` (MANDT, SalesOrder, SalesItem), with its ``depth``.
+
+    Breadth-first; cycles end the search, and a start that reaches itself is listed.
+    """
     def step(frontier: DataFrame, depth: int) -> DataFrame:
         moves = steps.select("MANDT", F.col("src_doc").alias("DocNumber"), F.col("src_item").alias("DocItem"),
                              "dst_doc", "dst_item")
@@ -56,8 +59,16 @@ def document_chain_closure(vbfa: DataFrame) -> DataFrame:
         depth += 1
         reached = _union(rounds).select(*_PAIR)
         rounds.append(step(rounds[-1].select(*_PAIR), depth).join(reached, _PAIR, "left_anti").checkpoint())
-    reached = _union(rounds)
-    return reached.select(*_PAIR, F.col("depth").cast("int"))
+    return _union(rounds).select(*_PAIR, F.col("depth").cast("int"))
+
+
+def document_chain_closure(vbfa: DataFrame) -> DataFrame:
+    """Every document item reachable from each sales order item, with the
+    fewest steps (breadth-first).  Cycles end the search; a start item that
+    reaches itself is listed with its depth."""
+    starts = vbfa.where(F.col("VBTYP_V") == ORDER).select(
+        "MANDT", F.col("VBELV").alias("SalesOrder"), F.col("POSNV").alias("SalesItem")).distinct()
+    return reached_from(starts, flow_steps(vbfa))
 
 
 DOCUMENT_CHAIN_CLOSURE_SQL = """
@@ -119,9 +130,54 @@ FROM r GROUP BY MANDT, doc
 """
 
 
+def order_process_variants(vbak: DataFrame, vbap: DataFrame, vbfa: DataFrame) -> DataFrame:
+    """The sequences of documents that order items go through, how many items take each, and for how many days on average.
+
+    An item's events are all steps of the flow on paths that start at it, at any depth
+    and each once, also around cycles; one that several items lead to belongs to each of
+    them.  A variant names the kinds of an item's documents in the order of their dates,
+    after the order itself: 'C>J>M'.  It lasts from the order to the latest event.
+    """
+    steps = flow_steps(vbfa)
+    items = sales_order_items(vbap, vbak, ["POSNR"], ["ERDAT"], drop_rejected=False).distinct()
+    items = written(items.select("MANDT", F.col("VBELN").alias("SalesOrder"), F.col("POSNR").alias("SalesItem"), "ERDAT"), "order-items")
+    starts = items.select(*_START, F.col("SalesOrder").alias("DocNumber"), F.col("SalesItem").alias("DocItem"))
+    passed = starts.unionByName(reached_from(items.select(*_START), steps).select(*_PAIR)).distinct()
+
+    events = distinct_edges(vbfa, ["ERDAT"]).select(
+        "MANDT", F.col("VBELV").alias("DocNumber"), F.col("POSNV").alias("DocItem"), F.col("VBTYP_N").alias("kind"), F.col("ERDAT").alias("day"))
+    # Nulls sort last by the first field.
+    event = F.struct(F.col("day").isNull().alias("undated"), "day", "kind")
+    traces = passed.join(events, ["MANDT", "DocNumber", "DocItem"]).groupBy(*_START).agg(
+        F.sort_array(F.collect_list(event)).alias("events"), F.max("day").alias("last"))
+    kinds = F.transform(F.coalesce("events", F.array()), lambda e: e.kind)
+    return items.join(traces, _START, "left").groupBy("MANDT", F.array_join(F.concat(F.array(F.lit(ORDER)), kinds), ">").alias("variant")).agg(
+        F.count(F.lit(1)).alias("items"), F.avg(F.datediff("last", "ERDAT")).alias("mean_days"))
+
+
+ORDER_PROCESS_VARIANTS_SQL = """
+WITH RECURSIVE
+h AS (SELECT MANDT, VBELN, max(VBTYP) AS VBTYP, max(ERDAT) AS day FROM vbak GROUP BY ALL),
+c AS (SELECT DISTINCT i.MANDT, i.VBELN, i.POSNR, h.day FROM vbap i JOIN h ON i.MANDT = h.MANDT AND i.VBELN = h.VBELN WHERE h.VBTYP = 'C'),
+e AS (SELECT DISTINCT * FROM vbfa),
+r(MANDT, VBELN, POSNR, doc, item) AS (
+  SELECT MANDT, VBELN, POSNR, VBELN, POSNR FROM c
+  UNION SELECT r.MANDT, r.VBELN, r.POSNR, e.VBELN, e.POSNN FROM r JOIN e ON e.MANDT = r.MANDT AND e.VBELV = r.doc AND e.POSNV = r.item),
+t AS (SELECT r.MANDT, r.VBELN, r.POSNR, string_agg(e.VBTYP_N, '>' ORDER BY e.ERDAT NULLS LAST, e.VBTYP_N) AS kinds, max(e.ERDAT) AS last
+      FROM r JOIN e ON e.MANDT = r.MANDT AND e.VBELV = r.doc AND e.POSNV = r.item GROUP BY ALL)
+SELECT c.MANDT, concat_ws('>', 'C', t.kinds) AS variant, count(*) AS items, avg(t.last - c.day) AS mean_days
+FROM c LEFT JOIN t ON c.MANDT = t.MANDT AND c.VBELN = t.VBELN AND c.POSNR = t.POSNR GROUP BY ALL
+"""
+
+
 def document_chain_closure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_chain_closure(ErpTables(spark, data_dir).vbfa)
 
 
 def business_transaction_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_transaction_groups(ErpTables(spark, data_dir).vbfa)
+
+
+def order_process_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ErpTables(spark, data_dir)
+    return order_process_variants(t.vbak, t.vbap, t.vbfa)

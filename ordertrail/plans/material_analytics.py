@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.headers import distinct_items, not_rejected, sales_order_items
+from ordertrail.operators.ranges import with_running_total
 from ordertrail.sources.tables import ErpTables
 
 
@@ -120,3 +123,48 @@ def material_heavy_hitters_approx_job(spark: SparkSession, data_dir: str) -> Dat
 
 def frequent_material_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_material_pairs(ErpTables(spark, data_dir).vbap)
+
+
+def material_abc_classes(vbak: DataFrame, vbap: DataFrame, a_limit: str = "0.80", b_limit: str = "0.95") -> DataFrame:
+    """Class of every ordered material per client and currency, by its share of the net order value.
+
+    Materials stand from the greatest value to the least, ties by number.  One is in
+    class A if those before it hold less than ``a_limit`` of all value, in B if less than
+    ``b_limit``, else in C; without a positive value it is in C and has no share.  Limits
+    are exact decimals.
+    """
+    items = sales_order_items(vbap, vbak, ["MATNR", "WAERK", "NETWR"]).where(F.col("MATNR").isNotNull())
+    group = ["MANDT", "WAERK"]
+    values = items.groupBy(*group, "MATNR").agg(F.coalesce(F.sum("NETWR"), F.lit(0).cast("decimal(25,2)")).alias("net_value"))
+    counted = F.greatest("net_value", F.lit(0).cast("decimal(25,2)"))
+    # Those without a positive value come last and add nothing.
+    ranked = with_running_total(values.withColumn("counted", counted), group, [F.desc("counted"), F.col("MATNR")], "counted")
+    below = lambda limit: F.col("before") < F.col("total") * F.lit(Decimal(limit))
+    positive = F.col("net_value") > 0
+    share = (F.col("before") + F.col("counted")).cast("double") / F.col("total").cast("double")
+    return ranked.select(
+        *group, "MATNR", "net_value", F.when(positive, share).alias("cumulative_share"),
+        F.when(positive & below(a_limit), "A").when(positive & below(b_limit), "B").otherwise("C").alias("abc_class"),
+    )
+
+
+MATERIAL_ABC_CLASSES_SQL = """
+WITH h AS (SELECT MANDT, VBELN, max(VBTYP) AS VBTYP FROM vbak GROUP BY MANDT, VBELN),
+v AS (
+  SELECT i.MANDT, i.WAERK, i.MATNR, coalesce(sum(i.NETWR), 0) AS net_value
+  FROM (SELECT DISTINCT * FROM vbap) i JOIN h ON i.MANDT = h.MANDT AND i.VBELN = h.VBELN
+  WHERE h.VBTYP = 'C' AND i.MATNR IS NOT NULL AND (i.ABGRU IS NULL OR i.ABGRU = '')
+  GROUP BY ALL),
+r AS (SELECT *, sum(net_value) OVER (PARTITION BY MANDT, WAERK ORDER BY net_value DESC, MATNR ROWS UNBOUNDED PRECEDING) AS upto,
+             sum(net_value) OVER (PARTITION BY MANDT, WAERK) AS total
+      FROM v WHERE net_value > 0)
+SELECT MANDT, WAERK, MATNR, net_value, upto::DOUBLE / total::DOUBLE AS cumulative_share,
+       CASE WHEN (upto - net_value) * 100 < total * 80 THEN 'A' WHEN (upto - net_value) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+UNION ALL SELECT MANDT, WAERK, MATNR, net_value, NULL, 'C' FROM v WHERE net_value <= 0
+"""
+
+
+def material_abc_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ErpTables(spark, data_dir)
+    return material_abc_classes(t.vbak, t.vbap)

@@ -45,6 +45,10 @@ TABLE_DDL: dict[str, str] = {
         "ERDAT date, ERZET string, operation_flag string, is_deleted boolean, "
         "recordstamp timestamp"
     ),
+    "vbap_arrivals": (
+        "MANDT string, VBELN string, POSNR string, operation_flag string, recordstamp timestamp, "
+        "loaded_at timestamp"
+    ),
     "vbak_extract": "file_name string, line_no bigint, line string",
 }
 

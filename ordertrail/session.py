@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects. Timestamps in the tables carry no
 # zone, so the session zone is pinned to UTC; adaptive execution coalesces small
@@ -87,3 +87,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/ordertrail/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the checkpoint root and read back.
+
+    Later steps read the rows from storage that outlives any executor instead of
+    computing them again, and see the same rows each time.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ from ordertrail.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("mara", "makt", "vbak", "vbap", "vbfa", "vbup", "vbap_changes", "vbak_extract")
+TABLES = ("mara", "makt", "vbak", "vbap", "vbfa", "vbup", "vbap_changes", "vbap_arrivals", "vbak_extract")
 
 
 def data_root() -> str:

@@ -26,12 +26,13 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 # Bits per character from which a window counts as random, by character class: a
 # random window of 20 has about 3.4 bits in hex digits and 4.1 in base 64.
 HEX_BITS, BASE64_BITS = 3.0, 3.7
-HEX_CLASS = frozenset("0123456789abcdef")
+# Hex digits come in small or in capital letters, not mixed.
+HEX_CLASSES = frozenset("0123456789abcdef"), frozenset("0123456789ABCDEF")
 # High-entropy strings that are no secrets: UUIDs, and names, paths or sentences
 # joined by separators whose parts are plain words or numbers.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8})([+/_=-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8}))*"
-)
+UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+SEPARATORS = re.compile(r"[+/_=-]+")
+PLAIN = re.compile(r"[A-Za-z]?[a-z]*|[A-Z]+|[0-9]{1,8}")
 # n * log2(n) for every count a window can have.
 WEIGHT = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
@@ -45,24 +46,32 @@ def random_windows(text: str) -> tuple[int, int] | None:
     as well as a letter.
     """
     counts: dict[str, int] = {}
-    weight, outside, digits, first, last = 0.0, 0, 0, None, 0
+    weight, small, capital, digits, first, last = 0.0, 0, 0, 0, None, 0
     for end, new in enumerate(text, 1):
-        n = counts[new] = counts.get(new, 0) + 1
-        weight += WEIGHT[n] - WEIGHT[n - 1]
-        outside += new not in HEX_CLASS
-        digits += new.isdigit()
         if end > WINDOW:
             old = text[end - WINDOW - 1]
             n = counts[old] = counts[old] - 1
             weight -= WEIGHT[n + 1] - WEIGHT[n]
-            outside -= old not in HEX_CLASS
+            small -= old in HEX_CLASSES[0]
+            capital -= old in HEX_CLASSES[1]
             digits -= old.isdigit()
-        if end >= WINDOW and 0 < digits < WINDOW and log2(WINDOW) - weight / WINDOW >= (BASE64_BITS if outside else HEX_BITS):
+        n = counts[new] = counts.get(new, 0) + 1
+        weight += WEIGHT[n] - WEIGHT[n - 1]
+        small += new in HEX_CLASSES[0]
+        capital += new in HEX_CLASSES[1]
+        digits += new.isdigit()
+        needed = HEX_BITS if WINDOW in (small, capital) else BASE64_BITS
+        if end >= WINDOW and 0 < digits < WINDOW and log2(WINDOW) - weight / WINDOW >= needed:
             first = end - WINDOW if first is None else first
             last = end
     return None if first is None else (first, last)
 
 
+def is_allowed(text: str) -> bool:
+    """Whether a string of high entropy is a UUID or plain words and numbers with separators."""
+    return bool(UUID.fullmatch(text)) or all(PLAIN.fullmatch(part) for part in SEPARATORS.split(text))
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """All spans as (kind, start, end), by start, then in the order of ``KINDS``.
 
@@ -73,7 +82,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX_DIGITS.finditer(text)]
     patterns = list(spans)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]) or not (found := random_windows(m[0])):
+        if is_allowed(m[0]) or not (found := random_windows(m[0])):
             continue
         start, end = m.start() + found[0], m.start() + found[1]
         if not any(a <= start and end <= b for _, a, b in patterns):

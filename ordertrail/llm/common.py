@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.session import new_run_dir
+from ordertrail.session import written as stored
 
 # Python's string objects take many times the bytes of the text they come from,
 # so a batch of rows is worked on in slices of about this many characters.
@@ -41,17 +41,6 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/documents.parquet").select(*columns)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps then read the rows from storage that outlives any executor
-    instead of computing them again.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The content of a tokenizer file in ``folder``, by default ``$TOKENIZER_DIR``.
 

@@ -98,7 +98,9 @@ def delivered_and_billed_per_item(vbfa: DataFrame) -> DataFrame:
         edges.where(F.col("VBTYP_N") == INVOICE)
         .groupBy("MANDT", "VBELV", "POSNV").agg(F.sum("RFMNG").alias("billed"))
     )
-    d, b = deliveries.alias("d"), billed_per_delivery.alias("b")
+    # A delivery item that several kinds of edge lead to is billed once.
+    delivery_items = deliveries.select("MANDT", "VBELV", "POSNV", "VBELN", "POSNN").distinct()
+    d, b = delivery_items.alias("d"), billed_per_delivery.alias("b")
     billed = d.join(
         b, (F.col("d.MANDT") == F.col("b.MANDT")) & (F.col("d.VBELN") == F.col("b.VBELV"))
         & (F.col("d.POSNN") == F.col("b.POSNV")), "inner"
@@ -164,8 +166,8 @@ pi AS (
   SELECT MANDT, VBELN, POSNR, coalesce(sum(delivered), 0) AS delivered, coalesce(sum(billed), 0) AS billed FROM (
     SELECT MANDT, VBELV AS VBELN, POSNV AS POSNR, RFMNG AS delivered, 0 AS billed FROM dl
     UNION ALL
-    SELECT dl.MANDT, dl.VBELV, dl.POSNV, 0, bd.billed FROM dl JOIN bd
-      ON dl.MANDT = bd.MANDT AND dl.VBELN = bd.VBELV AND dl.POSNN = bd.POSNV
+    SELECT di.MANDT, di.VBELV, di.POSNV, 0, bd.billed FROM (SELECT DISTINCT MANDT, VBELV, POSNV, VBELN, POSNN FROM dl) di JOIN bd
+      ON di.MANDT = bd.MANDT AND di.VBELN = bd.VBELV AND di.POSNN = bd.POSNV
   ) GROUP BY MANDT, VBELN, POSNR),
 h AS (SELECT MANDT, VBELN, max(VKORG) AS VKORG FROM vbak GROUP BY MANDT, VBELN)
 """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +72,13 @@ def late_delivery_risk_model(vbak: DataFrame, vbap: DataFrame, vbfa: DataFrame,
     numeric = ["lead_window_days", "requested_weekday", "order_month", "quantity", "net_value"]
     # Trees take no missing values: an absent quantity or value counts as zero.
     filled.update({c: 0.0 for c in numeric})
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in _CATEGORICAL], outputCol="features",
-                                handleInvalid="keep")
+    indexed, rates = [f"{c}_ix" for c in _CATEGORICAL], [f"{c}_rate" for c in _CATEGORICAL]
+    indexer = StringIndexer(inputCols=_CATEGORICAL, outputCols=indexed, handleInvalid="keep")
+    # A category counts by how often its training items were late, so there may be any number of them.
+    encoder = TargetEncoder(inputCols=indexed, outputCols=rates, labelCol="label", targetType="binary", handleInvalid="keep", smoothing=20.0)
+    assembler = VectorAssembler(inputCols=numeric + rates, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=64, seed=seed)
-    model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train.fillna(filled))
+    model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train.fillna(filled))
     scored = model.transform(test.fillna(filled))
     return scored.select(
         "MANDT", "VBELN", "POSNR", "late",

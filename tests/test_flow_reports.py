@@ -91,3 +91,11 @@ def test_backlog_ageing_bands_cover_the_backlog(spark):
     d = data_dir("sf0.01")
     ageing = f.delivery_backlog_ageing_job(spark, d)
     assert ageing.agg({"items": "sum"}).collect()[0][0] == f.open_order_backlog_job(spark, d).count()
+
+
+def test_an_item_delivered_by_two_kinds_of_edge_is_billed_once(spark):
+    # Made-up flow: a delivery and a returns edge lead to the same delivery item, which has one invoice.
+    rows = [("C", "J", "A", "D", 5), ("C", "T", "A", "D", 1), ("J", "M", "D", "M", 5)]
+    edges = spark.createDataFrame([("100", a, "10", b, "10", v, n, q) for v, n, a, b, q in rows],
+                                  "MANDT string, VBELV string, POSNV string, VBELN string, POSNN string, VBTYP_V string, VBTYP_N string, RFMNG int")
+    assert [(r.VBELN, int(r.delivered), int(r.billed)) for r in f.delivered_and_billed_per_item(edges).collect()] == [("A", 6, 5)]

@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ordertrail.plans import models as m
+from ordertrail.sources.tables import ErpTables
 from tests.conftest import assert_schema, data_dir, duck_for
 
 
@@ -67,3 +68,11 @@ def test_forecast_matches_brute_force(spark, folder):
         g_month, g_qty, g_months = got[key]
         assert g_month == month and g_months == months and isinstance(g_month, date)
         assert abs(g_qty - qty) <= 1e-3 + 1e-9 * abs(qty)
+
+
+def test_risk_model_takes_any_number_of_plants(spark):
+    # The given orders with made-up plants, one of 1,000 for each item.
+    t = ErpTables(spark, data_dir("sf0.01"))
+    many = t.vbap.withColumn("WERKS", F.pmod(F.xxhash64("VBELN", "POSNR"), F.lit(1000)).cast("string"))
+    scored = m.late_delivery_risk_model(t.vbak, many, t.vbfa)
+    assert scored.where("late_probability between 0 and 1").count() == scored.count() > 0

@@ -24,7 +24,7 @@ JOB_MODULES = {
     "plans.change_log": [
         "vbap_latest_by_key", "vbap_state_as_of", "vbap_effective_deletes", "vbap_version_history",
         "vbap_quantity_deltas", "change_log_quality_report", "change_log_dedup", "vbap_merge_into_snapshot",
-        "snapshot_vs_log_reconciliation",
+        "snapshot_vs_log_reconciliation", "change_log_compaction", "change_log_replication_lag",
     ],
     "plans.fulfillment": [
         "document_flow_open", "fulfillment_reconciled", "fulfillment_from_change_log", "open_order_backlog",
@@ -50,9 +50,11 @@ JOB_MODULES = {
     "plans.extract": ["load_header_extract", "extract_line_quarantine", "extract_vs_header_reconciliation"],
     "plans.material_analytics": [
         "distinct_customers_per_material", "distinct_customers_per_material_approx",
-        "material_heavy_hitters_approx", "frequent_material_pairs",
+        "material_heavy_hitters_approx", "frequent_material_pairs", "material_abc_classes",
     ],
-    "plans.document_network": ["document_chain_closure", "business_transaction_groups"],
+    "plans.document_network": ["document_chain_closure", "business_transaction_groups", "order_process_variants"],
+    "plans.archiving": ["archive_closed_transactions"],
+    "plans.order_book": ["order_book_by_month"],
     "plans.models": ["late_delivery_risk_model", "material_demand_forecast"],
     "streaming.changelog_stream": ["vbap_incremental_stream", "change_log_hourly_activity_stream"],
     "streaming.extract_stream": ["header_extract_stream_load"],

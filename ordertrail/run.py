@@ -55,6 +55,9 @@ JOB_MODULES = {
     "plans.document_network": ["document_chain_closure", "business_transaction_groups", "order_process_variants"],
     "plans.archiving": ["archive_closed_transactions"],
     "plans.order_book": ["order_book_by_month"],
+    "plans.customers": ["customer_retention_cohorts", "return_origins"],
+    "plans.profiling": ["sales_tables_profile"],
+    "plans.table_copies": ["clean_sales_tables", "shareable_sales_copy"],
     "plans.models": ["late_delivery_risk_model", "material_demand_forecast"],
     "streaming.changelog_stream": ["vbap_incremental_stream", "change_log_hourly_activity_stream"],
     "streaming.extract_stream": ["header_extract_stream_load"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.llm.common import stored
@@ -25,6 +25,15 @@ class Rule(NamedTuple):
     path: str
 
 
+PAGE_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
 def host_of(url: str) -> Column:
     """The host, with A to Z in lower case; empty for a null or an address without ``://``."""
     host = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), ADDRESS, 1)
@@ -45,10 +54,29 @@ def ruled(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     return parts.withColumns({"rule": first(lambda r: r.host + r.path), "verdict": first(lambda r: r.verdict)})
 
 
+def resolved(target: Column, url: str) -> Column:
+    """The full address of a link's ``target`` on the page at ``url``; null if it has none.
+
+    Steps such as ``../`` stay as they are written.
+    """
+    page = F.col(url)
+    site = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(site, F.coalesce(F.nullif(F.regexp_extract(path_of(url), r"(?s)^.*/", 0), F.lit("")), F.lit("/")))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | (site == ""), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.substring_index(page, "://", 1), F.lit(":"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike("^[?#]"), F.concat(site, path_of(url), target))
+        .otherwise(F.concat(folder, target))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Columns ``url`` and ``target``: where pages redirect to and what they name as their main address."""
     targets = F.array(*(F.regexp_extract(html, pattern, 1) for pattern in (CANONICAL, REDIRECT)))
-    return pages.select(F.col(url).alias("url"), F.explode(targets).alias("target")).where("url is not null and target like '%://%'")
+    links = pages.select(F.col(url).alias("url"), F.explode(targets).alias("target"))
+    return links.select("url", resolved(F.col("target"), "url").alias("target")).dropna()
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", html: str = "html") -> DataFrame:
@@ -70,3 +98,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", html:
     judged = pages.join(blocked, F.col(url) == F.col("_node"), "left")
     fate = F.when(F.col("_node").isNotNull(), "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("verdict", fate)).drop("_node")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = PAGE_RULES) -> DataFrame:
+    """The verdict on every page, by its own rule or by those of the addresses it links itself with."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return filter_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.llm.common import SLICE_CHARS, in_slices, kept, read_documents, tokenizer_file
-from ordertrail.llm.merges import MergeRules
+from ordertrail.llm.merges import MergeRules, OrderedMerges
 
 # Unicode white space, as a character class.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -105,17 +104,22 @@ class BpeCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.rules = MergeRules({(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)})
-        self.longest = max(map(len, self.ids))
+        ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}
+        self.rules = OrderedMerges(ranks) if OrderedMerges.are(ranks) else MergeRules(ranks)
+        self.codes = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
+        # The length of the longest token with each two last bytes.
+        self.longest = {}
+        for token in self.ids:
+            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
         self.pieces = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in chain(self.ids.items(), ((t.encode(), i) for t, i in self.special.items())):
             self.pieces[i] = token
         self.cache = UnitCache(self.encode_units, self.special)
         self.encode = self.cache.encode
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """The token ids of each distinct word."""
-        ids, fits, longest = self.ids, self.rules.fits, self.longest
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The token ids of each distinct word, as little-endian unsigned 32-bit integers."""
+        codes, fits, longest = self.codes, self.rules.fits, self.longest.get
         encoded, path = {}, b""
         # For each depth of the current path: the last token and where it starts.
         last, start = [b""], [0]
@@ -125,23 +129,31 @@ class BpeCodec:
                 depth += 1
             del last[depth + 1:], start[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
-                begin = end - longest if end > longest else 0
-                while (token := word[begin:end]) not in ids or not fits(last[begin], token):
+                begin = end - longest(word[end - 2:end], 1) if end > 2 else 0
+                if begin < 0:
+                    begin = 0
+                while (token := word[begin:end]) not in codes or not fits(last[begin], token):
                     begin += 1
                 last.append(token)
                 start.append(begin)
             path, at, found = word, len(word), []
             while at:
-                found.append(ids[last[at]])
+                found.append(codes[last[at]])
                 at = start[at]
-            encoded[word] = found[::-1]
+            encoded[word] = b"".join(reversed(found))
         return encoded
 
     def encode_units(self, units: Iterable[str]) -> dict[str, bytes]:
         """The ids of each unit, after splitting it into the tokenizer's words."""
-        words = {unit: [w.encode("utf-8", "replace") for w in WORDS.findall(unit)] for unit in units}
-        encoded = self.encode_words(chain.from_iterable(words.values()))
-        return {u: array("I", chain.from_iterable(map(encoded.__getitem__, w))).tobytes() for u, w in words.items()}
+        # One list for all words: a list for each unit would keep the garbage collector busy.
+        words, sizes = [], {}
+        for unit in units:
+            found = WORDS.findall(unit)
+            words += found
+            sizes[unit] = len(found)
+        words = [w.encode("utf-8", "replace") for w in words]
+        ids = map(self.encode_words(words).__getitem__, words)
+        return {unit: b"".join(islice(ids, size)) for unit, size in sizes.items()}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that are not UTF-8 become replacement characters."""

@@ -49,3 +49,63 @@ class MergeRules(Generic[Symbol]):
                 self._fits.clear()
             known = self._fits[pair] = self.apply(left + right) == ([left, right] if left else [right])
         return known
+
+
+class OrderedMerges(MergeRules[Symbol]):
+    """Merge rules as trainers write them: one merge forms each token, after those that form its parts.
+
+    Such merges happen in the order of their ranks, so whether two tokens may stand side
+    by side follows from the merges along their common border alone.
+    """
+
+    def __init__(self, ranks: dict[tuple[Symbol, Symbol], int]):
+        super().__init__(ranks)
+        self.formed = {left + right: (rank, left, right) for (left, right), rank in ranks.items()}
+        self._whole: dict[Symbol, bool] = {}
+
+    @staticmethod
+    def are(ranks: dict[tuple[Symbol, Symbol], int]) -> bool:
+        """Whether the merges have such an order."""
+        rank = {left + right: r for (left, right), r in ranks.items()}
+        return len(rank) == len(ranks) and all(rank.get(part, -1) < r for pair, r in ranks.items() for part in pair)
+
+    def is_whole(self, token: Symbol) -> bool:
+        """Whether the token's own text is encoded as this token."""
+        if token not in self._whole:
+            self._whole[token] = self.apply(token) == [token]
+        return self._whole[token]
+
+    def fits(self, left: Symbol, right: Symbol) -> bool:
+        """As above; ``left`` has passed this test as a right token before, or is empty."""
+        pair = (left, right)
+        known = self._fits.get(pair)
+        if known is None:
+            if len(self._fits) > self.MEMORY:
+                self._fits.clear()
+            known = self._fits[pair] = self.is_whole(right) and not (left and self._merge_across(left, right))
+        return known
+
+    def _merge_across(self, left: Symbol, right: Symbol) -> bool:
+        """Whether some merge joins the end of ``left`` with the start of ``right``.
+
+        The merges that formed both are undone, latest first.  What then stands at the
+        border would have merged if its rank came before the merge just undone on
+        either side; of equal ranks, the one further left comes first.
+        """
+        rank, formed = self.ranks.get, self.formed.get
+        never = len(self.ranks) + 1
+        left_taken = right_taken = never
+        single = (-1, left, right)
+        left_made, right_made = formed(left, single), formed(right, single)
+        while True:
+            across = rank((left, right), never)
+            if across < left_taken and across <= right_taken and across != never:
+                return True
+            if left_made[0] > right_made[0]:
+                left_taken, _, left = left_made
+                left_made = formed(left, single)
+            elif right_made[0] >= 0:
+                right_taken, right, _ = right_made
+                right_made = formed(right, single)
+            else:
+                return False

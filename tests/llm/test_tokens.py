@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from ordertrail.llm import bpe, common, packing, token_counts
+from ordertrail.llm import bpe, common, merges, packing, token_counts
 from ordertrail.llm.common import tokenizer_file
 
 PARTS = [
@@ -61,3 +61,17 @@ def test_models_of_earlier_stages_are_dropped(monkeypatch):
     assert common.kept(list, "a") is first
     assert common.kept(list, "c") == ["c"]
     assert [given for _, given in common._KEPT] == ["a", "c"]
+
+
+def test_border_merges_agree_with_plain_merging():
+    codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
+    assert isinstance(codec.rules, merges.OrderedMerges)
+    plain = merges.MergeRules(codec.rules.ranks)
+    chance, tokens = random.Random(3), list(codec.ids)
+    pools = [[t for t in tokens if len(t) <= longest] for longest in (2, 3, 100)]
+    pairs = [chance.choices(pool, k=2) for pool in pools for _ in range(5000)]
+    runs = [b"a" * n for n in range(1, 70)] + [b"-" * n for n in range(1, 70)]
+    pairs += [(a, b) for a in runs for b in runs if a in codec.ids and b in codec.ids]
+    assert [codec.rules.fits(a, b) for a, b in pairs] == [plain.fits(a, b) for a, b in pairs]
+    assert not merges.OrderedMerges.are({("a", "bc"): 0, ("b", "c"): 1})
+    assert not merges.OrderedMerges.are({("a", "b"): 0, ("b", "c"): 1, ("a", "bc"): 2, ("ab", "c"): 3})

@@ -8,46 +8,23 @@ state store keeps that row for every key, deletes included, so a late upsert
 older than a delete never revives a key, and the state survives restarts
 through the checkpoint.
 
-The table itself is split into ``buckets`` by a hash of the item key.  Each
-micro-batch emits only the keys it changed; for the buckets those keys fall
-in, the previous version of the bucket minus the changed keys plus the changed
-rows is written as the bucket's version for that batch id, and a manifest row
-per bucket records it.  Untouched buckets keep their files, so a batch costs
-in proportion to the buckets it touches, not to the whole table.  Deciding
-deletes stay in the table as tombstones and are filtered out on read.  A
-replayed batch writes a fresh attempt from the same previous versions, and
-only committed attempts are read, so restarts neither lose nor repeat changes.
+Each micro-batch appends only what it changed, and readers take the deciding
+row (or the greatest count) per key.  A batch that is repeated after a failure
+appends rows that are there already, which changes neither.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.operators.changelog import DELETE_FLAG, KNOWN_FLAGS, flag_precedence
-from ordertrail.schemas import CDC_COLUMNS, ITEM_KEY, column_names, schema_of
+from ordertrail.operators.changelog import KNOWN_FLAGS, flag_precedence, latest_by_key
+from ordertrail.schemas import ITEM_KEY, schema_of
 from ordertrail.session import new_run_dir
-from ordertrail.streaming.common import (
-    attempt_path,
-    committed_attempts,
-    file_stream,
-    last_committed,
-    mark_committed,
-    new_attempt,
-    run_to_end,
-)
+from ordertrail.streaming.common import appended_rows, appender, file_stream, run_to_end
 
 KEYS = list(ITEM_KEY)
-DEFAULT_BUCKETS = 64
-
-
-def _log_columns() -> list[str]:
-    return column_names("vbap_changes")
-
-
-def _item_columns() -> list[str]:
-    return [c for c in _log_columns() if c not in CDC_COLUMNS]
+HOURLY_SCHEMA = "window_start timestamp, operation_flag string, row_count bigint"
 
 
 def deciding_rows_stream(changes: DataFrame, tie_breakers=("KWMENG", "NETWR")) -> DataFrame:
@@ -63,64 +40,6 @@ def deciding_rows_stream(changes: DataFrame, tie_breakers=("KWMENG", "NETWR")) -
     return best.select(F.struct(*[F.col(f"_best.{c}").alias(c) for c in changes.columns]).alias("_row"))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
-
-
-def _bucket_path(output: str, batch_id: int, attempt: str, bucket: int) -> str:
-    return f"{attempt_path(output, 'data', batch_id, attempt)}/bucket={bucket}"
-
-
-def _latest_versions(spark: SparkSession, output: str, below: int) -> dict[int, tuple[int, str]]:
-    """Per bucket, the latest committed (batch id, attempt) among batches before ``below``.
-
-    One row per bucket reaches the Spark driver: at most the number of buckets.
-    """
-    committed = committed_attempts(spark, output)
-    if committed is None:
-        return {}
-    try:
-        manifest = spark.read.schema("batch_id bigint, attempt string, bucket int").parquet(f"{output}/_manifest")
-    except AnalysisException:
-        return {}
-    latest = (
-        manifest.join(committed, ["batch_id", "attempt"]).where(F.col("batch_id") < below)
-        .groupBy("bucket").agg(F.max(F.struct("batch_id", "attempt")).alias("v"))
-        .select("bucket", "v.batch_id", "v.attempt").collect()
-    )
-    return {r.bucket: (r.batch_id, r.attempt) for r in latest}
-
-
-def _read_buckets(spark: SparkSession, output: str, versions: dict[int, tuple[int, str]]) -> DataFrame:
-    schema = schema_of("vbap_changes")
-    if not versions:
-        return spark.createDataFrame([], schema)
-    paths = [_bucket_path(output, v, a, b) for b, (v, a) in sorted(versions.items())]
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _merge_batch(output: str, buckets: int):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        attempt = new_attempt()
-        changed = updates.select("_row.*").withColumn("bucket", _bucket(buckets)).persist()
-        touched = sorted(r.bucket for r in changed.select("bucket").distinct().collect())
-        if touched:
-            before = _latest_versions(spark, output, below=batch_id)
-            previous = _read_buckets(spark, output, {b: before[b] for b in touched if b in before})
-            kept = previous.join(changed.select(*KEYS), KEYS, "left_anti").withColumn("bucket", _bucket(buckets))
-            rows = kept.unionByName(changed)
-            (rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
-             .parquet(attempt_path(output, "data", batch_id, attempt)))
-            spark.createDataFrame([(batch_id, attempt, b) for b in touched],
-                                  "batch_id bigint, attempt string, bucket int").write.mode("append").parquet(
-                f"{output}/_manifest")
-        mark_committed(spark, output, batch_id, attempt)
-        changed.unpersist()
-
-    return merge
-
-
 def start_current_items_stream(
     spark: SparkSession,
     source_dir: str,
@@ -129,25 +48,21 @@ def start_current_items_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start the stream that keeps the current item table at ``output`` up to date."""
     stream = file_stream(spark, source_dir, schema_of("vbap_changes"), file_glob, max_files_per_trigger)
     writer = (
-        deciding_rows_stream(stream).writeStream.outputMode("update")
+        deciding_rows_stream(stream).select("_row.*").writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_batch(output, buckets))
+        .foreachBatch(appender(output))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_current_items(spark: SparkSession, output: str) -> DataFrame:
-    """The current items as of the last committed batch (tombstones removed)."""
-    last = last_committed(spark, output)
-    versions = {} if last is None else _latest_versions(spark, output, below=last[0] + 1)
-    rows = _read_buckets(spark, output, versions)
-    return rows.where(F.col("operation_flag") != DELETE_FLAG).select(*_item_columns())
+    """The current items as of the last batch."""
+    return latest_by_key(appended_rows(spark, output, schema_of("vbap_changes")))
 
 
 def hourly_activity_stream(changes: DataFrame) -> DataFrame:
@@ -178,37 +93,27 @@ def start_hourly_activity_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ):
-    """Start the hourly count stream; each batch writes the full (small) count table."""
+    """Start the hourly count stream; each batch writes the new counts of the hours it changed."""
     stream = file_stream(spark, source_dir, schema_of("vbap_changes"), file_glob, max_files_per_trigger)
-
-    def write(counts: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        counts.write.mode("errorifexists").parquet(attempt_path(output, "counts", batch_id, attempt))
-        mark_committed(counts.sparkSession, output, batch_id, attempt)
-
     return (
-        hourly_activity_stream(stream).writeStream.outputMode("complete")
+        hourly_activity_stream(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(appender(output))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def read_hourly_activity(spark: SparkSession, output: str) -> DataFrame:
-    last = last_committed(spark, output)
-    if last is None:
-        return spark.createDataFrame([], "window_start timestamp, operation_flag string, row_count bigint")
-    return spark.read.parquet(attempt_path(output, "counts", *last)).select(
-        "window_start", "operation_flag", "row_count")
+    """The counts as of the last batch.  A count only grows, so the greatest is the latest."""
+    counts = appended_rows(spark, output, HOURLY_SCHEMA)
+    return counts.groupBy("window_start", "operation_flag").agg(F.max("row_count").alias("row_count"))
 
 
 def current_items_job(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the current-item stream over everything available and return the table."""
-    run_to_end(start_current_items_stream(spark, source_dir, output, checkpoint, file_glob, max_files_per_trigger,
-                                          buckets=buckets))
+    run_to_end(start_current_items_stream(spark, source_dir, output, checkpoint, file_glob, max_files_per_trigger))
     return read_current_items(spark, output)
 
 

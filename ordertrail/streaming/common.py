@@ -1,19 +1,10 @@
-"""Shared pieces of the streaming jobs.
-
-Batch outputs written from ``foreachBatch`` go to a folder unique to the
-attempt (``v=<batch id>/a=<attempt>``); a ``_committed`` table records which
-attempt of which batch completed.  A batch replayed after a failure writes a
-new attempt beside the old one instead of overwriting it, and readers only
-look at committed attempts.
-"""
+"""Shared pieces of the streaming jobs."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -46,33 +37,17 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def new_attempt() -> str:
-    return uuid.uuid4().hex
-
-
-def attempt_path(output: str, kind: str, batch_id: int, attempt: str) -> str:
-    return f"{output}/{kind}/v={batch_id}/a={attempt}"
-
+def appender(output: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each batch to the Parquet table at ``output``.
 
-def mark_committed(spark: SparkSession, output: str, batch_id: int, attempt: str) -> None:
-    """Record that ``attempt`` of ``batch_id`` wrote its output completely."""
-    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append").parquet(
-        f"{output}/_committed")
-
-
-def committed_attempts(spark: SparkSession, output: str) -> DataFrame | None:
-    """One committed attempt per batch id (the greatest, if a batch committed twice)."""
-    try:
-        marks = spark.read.schema("batch_id bigint, attempt string").parquet(f"{output}/_committed")
-    except AnalysisException:
-        return None
-    return marks.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    A repeated batch appends its rows again, so readers must not mind repeated rows.
+    """
+    return lambda batch, batch_id: batch.write.mode("append").parquet(output)
 
 
-def last_committed(spark: SparkSession, output: str) -> tuple[int, str] | None:
-    """The greatest committed batch id with its attempt, or None."""
-    attempts = committed_attempts(spark, output)
-    if attempts is None:
-        return None
-    row = attempts.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return (row[0].batch_id, row[0].attempt) if row else None
+def appended_rows(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+    """The rows appended so far; none if no batch has run yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)

@@ -7,12 +7,16 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ordertrail.operators.changelog import latest_by_key
 from ordertrail.plans.extract import extract_line_quarantine, load_header_extract
 from ordertrail.schemas import schema_of
-from ordertrail.streaming.changelog_stream import current_items_job, hourly_activity_job
+from ordertrail.streaming.changelog_stream import (
+    current_items_job,
+    hourly_activity_job,
+    read_current_items,
+    read_hourly_activity,
+)
 from ordertrail.streaming.extract_stream import header_extract_stream_job, read_stream_quarantine
 from tests.conftest import data_dir, rows_of
 
@@ -111,39 +115,32 @@ def test_header_extract_stream_equals_batch_load(spark, tmp_path):
     assert rows_of(again.collect()) == rows_of(got.collect())
 
 
-def test_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+def test_small_batch_writes_only_the_items_it_changes(spark, tmp_path):
     src = data_dir("sf0.001") + "/vbap_changes.parquet"
     table = pq.read_table(src)
     (tmp_path / "in").mkdir()
     pq.write_table(table, tmp_path / "in" / "changes_000.parquet")
-    out = tmp_path / "out"
-    current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=16)
+    out = str(tmp_path / "out")
+    current_items_job(spark, str(tmp_path / "in"), out, str(tmp_path / "cp"))
+    before = spark.read.parquet(out).count()
     # One later update of one existing item arrives.
-    one = table.slice(0, 1)
-    pq.write_table(one, tmp_path / "in" / "changes_001.parquet")
-    got = current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=16)
-    written = list((out / "data" / "v=1").glob("a=*/bucket=*"))
-    assert len(written) == 1
-    assert len(list((out / "data" / "v=0").glob("a=*/bucket=*"))) > 1
+    pq.write_table(table.slice(0, 1), tmp_path / "in" / "changes_001.parquet")
+    got = current_items_job(spark, str(tmp_path / "in"), out, str(tmp_path / "cp"))
+    assert spark.read.parquet(out).count() == before + 1
     want = latest_by_key(spark.read.parquet(str(tmp_path / "in")))
     assert rows_of(got.collect()) == rows_of(want.collect())
 
 
-def test_uncommitted_attempt_is_invisible(spark, tmp_path):
-    from ordertrail.streaming.changelog_stream import read_current_items
-
-    src = data_dir("sf0.001") + "/vbap_changes.parquet"
-    (tmp_path / "in").mkdir()
-    pq.write_table(pq.read_table(src), tmp_path / "in" / "changes_000.parquet")
-    out = tmp_path / "out"
-    before = current_items_job(spark, str(tmp_path / "in"), str(out), str(tmp_path / "cp"), buckets=4)
-    # Simulate a batch that wrote its data and manifest and then stopped before committing.
-    stray = spark.read.parquet(src).limit(3).withColumn("operation_flag", F.lit("I"))
-    stray.write.parquet(str(out / "data" / "v=7" / "a=stopped" / "bucket=0"))
-    spark.createDataFrame([(7, "stopped", 0)], "batch_id bigint, attempt string, bucket int").write.mode(
-        "append").parquet(str(out / "_manifest"))
-    after = read_current_items(spark, str(out))
-    assert rows_of(after.collect()) == rows_of(before.collect())
+def test_repeated_batches_change_nothing(spark, tmp_path):
+    src = data_dir("odd") + "/vbap_changes.parquet"
+    split_into_files(src, tmp_path / "in", 2, "changes")
+    for job, read in ((current_items_job, read_current_items), (hourly_activity_job, read_hourly_activity)):
+        out = str(tmp_path / job.__name__)
+        assert read(spark, out).count() == 0
+        before = job(spark, str(tmp_path / "in"), out, f"{out}-cp", max_files_per_trigger=1).collect()
+        # As after a stop between writing a batch and recording it as done.
+        spark.read.parquet(out).sample(0.5, seed=1).write.mode("append").parquet(out)
+        assert rows_of(read(spark, out).collect()) == rows_of(before)
 
 
 def test_hourly_stream_job_matches_sql(spark):

@@ -1,8 +1,7 @@
 """The document flow as a graph: reachability from order items and connected
 business transactions.
 
-Both are iterative: each round is one join of the current frontier (or
-labels) with the edges, and the loop ends when a round changes nothing.  The
+Both are iterative, and the loop ends when a round changes nothing.  The
 number of rounds follows the length of document chains, not the data size.
 Every round's result is checkpointed to the session's checkpoint folder so
 that lineage stays short and a lost executor recomputes one round only.
@@ -13,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.operators.components import connected_components
 from ordertrail.operators.flow import ORDER, distinct_edges
 from ordertrail.operators.headers import sales_order_items
+from ordertrail.operators.salting import salt_of, with_every_salt
 from ordertrail.session import ensure_checkpoint_dir, written
 from ordertrail.sources.tables import ErpTables
 
@@ -80,7 +81,7 @@ r(MANDT, SalesOrder, SalesItem, DocNumber, DocItem, depth) AS (
   UNION
   SELECT r.MANDT, r.SalesOrder, r.SalesItem, e.VBELN, e.POSNN, r.depth + 1
   FROM r JOIN steps e ON e.MANDT = r.MANDT AND e.VBELV = r.DocNumber AND e.POSNV = r.DocItem
-  WHERE r.depth < 12)
+  WHERE r.depth < (SELECT count(*) FROM (SELECT DISTINCT MANDT, VBELN, POSNN FROM steps)))
 SELECT MANDT, SalesOrder, SalesItem, DocNumber, DocItem, CAST(min(depth) AS INTEGER) AS depth
 FROM r GROUP BY MANDT, SalesOrder, SalesItem, DocNumber, DocItem
 """
@@ -89,32 +90,16 @@ FROM r GROUP BY MANDT, SalesOrder, SalesItem, DocNumber, DocItem
 def business_transaction_groups(vbfa: DataFrame) -> DataFrame:
     """Connected groups of documents linked by the flow, per client.
 
-    Each document's label starts as its own number; every round it takes the
-    smallest label among itself and its neighbours, then the label of its
-    label (pointer jumping), which keeps the number of rounds logarithmic in
-    the length of chains.  ``group_id`` is the smallest document number of
-    the group and ``group_size`` the number of documents in it.
+    ``group_id`` is the smallest document number of the group and ``group_size``
+    the number of documents in it.  A large group's documents are counted before
+    they meet, and each brings its salt to the join with its group's size.
     """
-    ensure_checkpoint_dir(vbfa.sparkSession)
-    links = vbfa.select("MANDT", F.col("VBELV").alias("a"), F.col("VBELN").alias("b")).distinct()
-    both = links.unionByName(links.select("MANDT", F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    nodes = both.select("MANDT", F.col("a").alias("doc")).distinct()
-    labels = nodes.withColumn("label", F.col("doc")).checkpoint()
-    while True:
-        offered = both.join(labels.select("MANDT", F.col("doc").alias("a"), "label"), ["MANDT", "a"]).select(
-            "MANDT", F.col("b").alias("doc"), "label")
-        merged = labels.unionByName(offered).groupBy("MANDT", "doc").agg(F.min("label").alias("label"))
-        label_of_label = merged.select("MANDT", F.col("doc").alias("label"), F.col("label").alias("label2"))
-        jumped = merged.join(label_of_label, ["MANDT", "label"]).select(
-            "MANDT", "doc", F.least("label", "label2").alias("label")).checkpoint()
-        changed = jumped.join(labels.select("MANDT", "doc", F.col("label").alias("old")), ["MANDT", "doc"]).where(
-            F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("MANDT", "label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, ["MANDT", "label"]).select(
-        "MANDT", F.col("doc").alias("document"), F.col("label").alias("group_id"), "group_size")
+    document = lambda column: F.when(F.col(column).isNotNull(), F.struct("MANDT", F.col(column).alias("document")))
+    grouped = connected_components(vbfa.select(document("VBELV").alias("a"), document("VBELN").alias("b")), "a", "b")
+    grouped = written(grouped.select("node.*", F.col("component.document").alias("group_id")), "transaction-groups")
+    sizes = grouped.groupBy("MANDT", "group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.withColumn("salt", salt_of("document")).join(
+        with_every_salt(sizes), ["MANDT", "group_id", "salt"]).select("MANDT", "document", "group_id", "group_size")
 
 
 BUSINESS_TRANSACTION_GROUPS_SQL = """

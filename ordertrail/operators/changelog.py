@@ -153,6 +153,7 @@ def current_state_as_replicated(
     ts: str = "recordstamp",
     flag: str = "operation_flag",
     drop_columns: Sequence[str] = CDC_COLUMNS,
+    few_valued: Sequence[str] = ("MANDT", "POSNR"),
 ) -> DataFrame:
     """Current rows exactly as the published replication view derives them.
 
@@ -167,17 +168,21 @@ def current_state_as_replicated(
 
     Rows with a null key part or stamp take no part.  The candidates are found
     with a semi-join on key *and* stamp, which spreads a hot key's rows by stamp.
+
+    ``few_valued`` names the key parts whose length bounds their values (a client has
+    three characters, an item number six digits).  Their deleted values are sent to
+    every task and thin out the log before anything of it is shuffled.
     """
     stamps = last_stamps(log, keys, ts, flag).where(F.col("last_upsert").isNotNull())
-    candidates = keyed_changes(log, keys, ts).join(
-        stamps.select(*keys, F.col("last_upsert").alias(ts)), [*keys, ts], "left_semi"
-    )
     deleting = stamps.where(F.col("last_delete") > F.col("last_upsert"))
-    result = candidates
+    result = keyed_changes(log, keys, ts)
+    for key in keys:
+        if key in few_valued:
+            result = result.join(F.broadcast(deleting.select(key).distinct()), key, "left_anti")
+    result = result.join(stamps.select(*keys, F.col("last_upsert").alias(ts)), [*keys, ts], "left_semi")
     for key in keys:
-        # Each value set is at most the number of deleted keys; adaptive
-        # execution broadcasts it when it is small at run time.
-        result = result.join(deleting.select(key).distinct(), key, "left_anti")
+        if key not in few_valued:
+            result = result.join(deleting.select(key).distinct(), key, "left_anti")
     # A join on column names moves the key first; restore the log's order.
     return result.select(*[c for c in log.columns if c not in drop_columns])
 

@@ -15,15 +15,20 @@ from ordertrail.llm.common import in_slices, kept, read_documents
 UNKNOWN = "und"
 # Characters after which a text's parse starts anew; all stretches are parsed side by side.
 STRETCH = 256
-BLANK, OTHER = 0, 1
+# Codes before those of the learned letters; FILL fills stretches up and changes nothing.
+BLANK, OTHER, FILL = 0, 1, 2
+# Transitions by this many codes, those of the most frequent letters, are kept as a
+# full table, the others as a sorted list.
+FREQUENT = 200
 
 
 class SuffixAutomaton:
     """All substrings of a text as states, with a transition for each next character.
 
-    ``steps`` holds, for state and character, twice the next state, plus one where
-    no substring of the text goes on so: a phrase ends there and the next one
-    begins with this character.
+    A step is twice the next state, plus one where no substring of the text goes on
+    so: a phrase ends there and the next one begins with this character.  ``steps``
+    holds those of all states for each frequent character, ``rare`` (state and
+    character in one number) and ``rare_steps`` the others that go on.
     """
 
     def __init__(self, text: np.ndarray, alphabet: int):
@@ -50,20 +55,39 @@ class SuffixAutomaton:
                         p = link[p]
                     link[q] = link[new] = copy
             last = new
-        restart = np.array([2 * following[0].get(c, 0) + 1 for c in range(alphabet)], np.int32)
-        steps = np.tile(restart, (len(following), 1))
+        self.alphabet, self.width = alphabet, min(alphabet, FREQUENT)
+        self.restart = np.array([2 * following[0].get(c, 0) + 1 for c in range(alphabet)], np.int32)
         state = np.repeat(np.arange(len(following)), [len(f) for f in following])
-        steps[state, [c for f in following for c in f]] = [2 * s for f in following for s in f.values()]
-        # One more character fills stretches up and changes nothing.
-        fill = 2 * np.arange(len(following), dtype=np.int32)[:, None]
-        self.width, self.steps = alphabet + 1, np.hstack([steps, fill]).ravel()
+        character = np.array([c for f in following for c in f], np.int64)
+        step = np.array([2 * s for f in following for s in f.values()], np.int32)
+        steps = np.tile(self.restart[:self.width], (len(following), 1))
+        frequent = character < self.width
+        steps[state[frequent], character[frequent]] = step[frequent]
+        steps[:, FILL] = 2 * np.arange(len(following))
+        self.steps = steps.ravel()
+        rare = (state * alphabet + character)[~frequent]
+        order = np.argsort(rare)
+        self.rare, self.rare_steps = rare[order], step[~frequent][order]
+
+    def rare_step(self, state: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The steps from each state by a character that has no column in ``steps``."""
+        wanted = state.astype(np.int64) * self.alphabet + characters
+        at = np.minimum(np.searchsorted(self.rare, wanted), len(self.rare) - 1)
+        if not len(self.rare):
+            return self.restart[characters]
+        return np.where(self.rare[at] == wanted, self.rare_steps[at], self.restart[characters])
 
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of ``stretches``."""
         state = np.zeros(stretches.shape[1], np.int32)
         ended = np.ones(stretches.shape[1], np.int32)
         for characters in stretches:
-            step = self.steps[state * self.width + characters]
+            rare = np.flatnonzero(characters >= self.width)
+            if len(rare):
+                step = self.steps[state * self.width + np.where(characters < self.width, characters, FILL)]
+                step[rare] = self.rare_step(state[rare], characters[rare])
+            else:
+                step = self.steps[state * self.width + characters]
             ended += step & 1
             state = step >> 1
         return ended
@@ -79,12 +103,12 @@ class LanguageModel:
     def __init__(self, *texts: tuple[str, str]):
         learned = dict(texts)
         self.languages = sorted(learned)
-        self.code = np.fromiter((OTHER if chr(i).isalpha() else BLANK for i in range(0x110000)), np.uint8, 0x110000)
+        self.code = np.fromiter((OTHER if chr(i).isalpha() else BLANK for i in range(0x110000)), np.int32, 0x110000)
         letters, times = np.unique(self.points("".join(learned.values())), return_counts=True)
         is_letter = self.code[letters] == OTHER
-        common = letters[is_letter][np.argsort(-times[is_letter], kind="stable")][:200]
-        self.code[common] = np.arange(2, 2 + len(common))
-        self.alphabet = 2 + len(common)
+        letters = letters[is_letter][np.argsort(-times[is_letter], kind="stable")]
+        self.code[letters] = np.arange(FILL + 1, FILL + 1 + len(letters))
+        self.alphabet = FILL + 1 + len(letters)
         texts = [self.characters(learned[lang]) for lang in self.languages]
         self.scale = np.array([log2(len(t) + 2) for t in texts])
         self.automata = [SuffixAutomaton(t, self.alphabet) for t in texts]
@@ -101,7 +125,7 @@ class LanguageModel:
         """The language of each text, and by what share it needs fewer phrases than the next one."""
         texts = [self.characters(t) for t in texts]
         sizes = np.array([-(-len(t) // STRETCH) for t in texts])
-        stretches = np.full((sizes.sum(), STRETCH), self.alphabet, np.int32)
+        stretches = np.full((sizes.sum(), STRETCH), FILL, np.int32)
         flat, at = stretches.ravel(), 0
         for t, n in zip(texts, sizes):
             flat[at:at + len(t)] = t

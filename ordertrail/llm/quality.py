@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from math import log
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +17,10 @@ SIGNALS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_letters", "n_capitals", "n_sentence_ends", "n_distinct_words",
 )
-# A rule is written so that it votes against at most this share of the good documents.
-MOST_WRONG = 0.01
+# What the model expects before it has seen any vote: the share of good documents,
+# how often a rule's vote goes against a good one, against the kind of junk it is
+# made for and against other junk, and after how many votes its own findings outweigh that.
+GOOD, WRONG, RIGHT, OTHERS, WEIGHT = 0.9, 0.01, 0.95, 0.3, 20
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -74,59 +73,64 @@ def add_signals(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def quality_rules() -> dict[str, Column]:
-    """The rules, over the columns of ``SIGNALS``: each votes against a document (true) or abstains."""
-    share = lambda part, whole: F.try_divide(F.col(part), F.col(whole))
-    long_enough = F.col("n_words") >= 50
-    rules = {
-        "symbols": share("n_symbols", "word_chars") > 0.05,
-        "capitals": share("n_capitals", "n_letters") > 0.5,
-        "letters": long_enough & (share("n_letters", "word_chars") < 0.6),
-        "repeated_words": long_enough & (share("n_repeat_words", "n_words") > 0.3),
-        "repeated_lines": (F.col("n_lines") >= 4) & (share("n_dup_lines", "n_lines") > 0.3),
-        "word_length": ~share("word_chars", "n_words").between(2.5, 15),
-        "vocabulary": long_enough & (share("n_distinct_words", "n_words") < 0.1),
-        "sentences": long_enough & ~share("n_sentence_ends", "n_words").between(0.005, 0.6),
+    """The rules, over the columns of ``SIGNALS``: each votes for a document (1), against it (-1) or abstains (0)."""
+    some, many = F.col("n_words") >= 20, F.col("n_words") >= 50
+
+    def rule(part: str, whole: str, judges: Column, good: tuple[float, float], junk: tuple[float, float]) -> Column:
+        """For shares inside ``good``, against those outside ``junk``."""
+        share = F.try_divide(F.col(part), F.col(whole))
+        vote = F.when(share.between(*good), 1).when(~share.between(*junk), -1)
+        return F.coalesce(F.when(judges, vote), F.lit(0))
+
+    return {
+        "symbols": rule("n_symbols", "word_chars", F.lit(True), (0, 0.005), (0, 0.02)),
+        "capitals": rule("n_capitals", "n_letters", some, (0, 0.05), (0, 0.1)),
+        "letters": rule("n_letters", "word_chars", some, (0.9, 1), (0.85, 1)),
+        "repeated_words": rule("n_repeat_words", "n_words", many, (0, 0.075), (0, 0.15)),
+        "repeated_lines": rule("n_dup_lines", "n_lines", F.col("n_lines") >= 4, (0, 0.1), (0, 0.3)),
+        "word_length": rule("word_chars", "n_words", some, (4, 6.5), (3.5, 8)),
+        "vocabulary": rule("n_distinct_words", "n_words", many, (0.5, 1), (0.3, 1)),
+        "sentences": rule("n_sentence_ends", "n_words", many, (0.03, 0.2), (0.01, 0.4)),
     }
-    return {name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[float, np.ndarray]:
-    """Prior log odds of a good document, and what each rule's vote adds to them (at most 0).
+def estimate_quality(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """The probability that documents with each pattern of votes (a row of ``votes``) are good.
 
-    Expectation-maximisation over vote patterns (rows of ``votes``) and how many
-    documents have them.  Rules are taken as independent given the quality, and
-    abstaining adds nothing, so junk that only one rule knows is still found.
-    ``MOST_WRONG``, and documents without any vote, which stay good, say which of
-    the two classes is the good one.
+    Expectation-maximisation over the patterns and how many documents have them.
+    Junk comes in kinds, one for each rule that is made to see it, and how the other
+    rules vote on a kind is learned.  So a vote against a document weighs much where
+    others tend to confirm it, and little where the rule often stands alone; votes for
+    the document weigh against it.  A document that no rule votes against is good.
     """
-    accused = votes.any(axis=1)
-    good = np.where(accused, 0.1, 1.0)
+    against, favour = (votes < 0).astype(float), (votes > 0).astype(float)
+    n_rules = votes.shape[1]
+    expected = np.vstack([np.full(n_rules, WRONG), np.where(np.eye(n_rules) > 0, RIGHT, OTHERS)])
+    rates, shares = expected, np.r_[GOOD, np.full(n_rules, (1 - GOOD) / n_rules)]
     for _ in range(rounds):
-        n_good, n_bad = counts @ good + 1, counts @ (1 - good) + 1
-        wrong = np.minimum((counts * good) @ votes / n_good + 1e-4, MOST_WRONG)
-        right = ((counts * (1 - good)) @ votes + MOST_WRONG) / n_bad
-        prior, evidence = log(n_good / n_bad), np.minimum(np.log(wrong / right), 0)
-        good = np.where(accused, 1 / (1 + np.exp(-np.clip(prior + votes @ evidence, -50, 50))), 1.0)
-    return prior, evidence
+        fit = against @ np.log(rates).T + favour @ np.log(1 - rates).T + np.log(shares)
+        kinds = np.exp(fit - fit.max(axis=1, keepdims=True))
+        kinds /= kinds.sum(axis=1, keepdims=True)
+        kinds[~against.any(axis=1)] = np.eye(n_rules + 1)[0]
+        weighed = (kinds * counts[:, None]).T
+        rates = (weighed @ against + WEIGHT * expected) / (weighed @ (against + favour) + WEIGHT)
+        shares = (weighed.sum(axis=1) + 1) / (counts.sum() + n_rules + 1)
+    return kinds[:, 0]
 
 
-def quality_probability(voted: DataFrame, votes: Sequence[str]) -> Column:
-    """The posterior probability of a good document, as a column over the boolean columns ``votes``.
+def with_quality(voted: DataFrame, votes: Sequence[str]) -> DataFrame:
+    """Add ``quality``, the posterior probability of a good document, given the columns ``votes``.
 
-    The model is fitted on the number of documents per vote pattern, of which
-    there are at most two to the power of the number of rules.  A document without
-    any vote is good (1.0), as in the fit, however much junk stands around it.
+    The model is fitted on the number of documents per pattern of votes, of which
+    there are at most three to the power of the number of rules, whatever the table's size.
     """
-    patterns = voted.groupBy(*votes).count().collect()
-    if not patterns:
-        return F.lit(1.0)
-    prior, evidence = estimate_accuracies(
-        np.array([list(p)[:-1] for p in patterns], float), np.array([p[-1] for p in patterns], float)
-    )
-    odds = F.lit(float(prior))
-    for column, weight in zip(votes, evidence):
-        odds += F.when(F.col(column), float(weight)).otherwise(0.0)
-    return F.when(reduce(or_, map(F.col, votes)), 1 / (1 + F.exp(-odds))).otherwise(1.0)
+    voted = voted.withColumn("_pattern", F.concat_ws(",", *(F.col(v).cast("string") for v in votes)))
+    patterns = voted.groupBy("_pattern").count().collect()
+    found = np.array([p[0].split(",") for p in patterns], int).reshape(-1, len(votes))
+    quality = estimate_quality(found, np.array([p[1] for p in patterns], float))
+    judged = voted.sparkSession.createDataFrame(
+        [(p[0], float(q)) for p, q in zip(patterns, quality)], "_pattern string, quality double")
+    return voted.drop("quality").join(F.broadcast(judged), "_pattern").drop("_pattern")
 
 
 def judge_quality(df: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -140,8 +144,7 @@ def judge_quality(df: DataFrame, text: str = "text", keep_text: bool = False) ->
     signals = add_signals(df, text)
     signals = stored(signals if keep_text else signals.drop(text), "quality-signals")
     votes = {f"vote_{name}": rule for name, rule in quality_rules().items()}
-    voted = signals.withColumns(votes)
-    return voted.withColumn("quality", quality_probability(voted, list(votes)))
+    return with_quality(signals.withColumns(votes), list(votes))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

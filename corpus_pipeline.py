@@ -33,7 +33,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more probably good than bad."""
+    """Documents that are more probably good than bad.
+
+    Short ones are judged by the few rules that apply to them: a clean short text is
+    worth keeping, and packing puts it beside others.
+    """
     return judge_quality(docs, keep_text=True).where("quality >= 0.5").select(*COLUMNS)
 
 

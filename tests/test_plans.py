@@ -46,6 +46,14 @@ def test_no_cartesian_nested_loop_or_python(spark, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize("job", [
+    reporting.billing_summary_job,
+])
+def test_reports_send_no_table_through_the_driver(spark, job):
+    # Small files may hold millions of rows, so their size must not decide.
+    assert "Broadcast" not in physical_plan(job(spark, data_dir("sf0.001")))
+
+
 def test_fulfillment_scans_only_needed_item_columns(spark):
     plan = physical_plan(reporting.sales_fulfillment_job(spark, data_dir("sf0.001")))
     item_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "KWMENG" in line]

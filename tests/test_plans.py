@@ -49,6 +49,7 @@ def test_no_cartesian_nested_loop_or_python(spark, name):
 @pytest.mark.parametrize("job", [
     reporting.billing_summary_job,
     reporting.sales_status_items_job,
+    reporting.sales_fulfillment_job,
 ])
 def test_reports_send_no_table_through_the_driver(spark, job):
     # Small files may hold millions of rows, so their size must not decide.

@@ -10,6 +10,7 @@ from ordertrail.plans import (
     fulfillment,
     lead_time,
     material_analytics,
+    publishing,
     quality,
     reporting,
     sales,
@@ -50,6 +51,7 @@ def test_no_cartesian_nested_loop_or_python(spark, name):
     reporting.billing_summary_job,
     reporting.sales_status_items_job,
     reporting.sales_fulfillment_job,
+    publishing.publish_reporting_views_job,
 ])
 def test_reports_send_no_table_through_the_driver(spark, job):
     # Small files may hold millions of rows, so their size must not decide.

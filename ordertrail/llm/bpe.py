@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 
 import numpy as np
@@ -94,9 +94,13 @@ class BpeCodec:
     Distinct words are visited in sorted order, which is a depth-first walk
     through their prefix trie.  Each trie node holds the last token of its
     prefix's encoding; a child needs only the nodes above it, so a prefix that
-    many words share is encoded once.
+    many words share is encoded once.  Words stay known, since they come again
+    with other punctuation.
     """
 
+    # Words whose ids are kept (about 150 bytes each).
+    MEMORY = 500_000
+
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
         byte = byte_of_character()
@@ -107,32 +111,42 @@ class BpeCodec:
         ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.rules = OrderedMerges(ranks) if OrderedMerges.are(ranks) else MergeRules(ranks)
         self.codes = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
-        # The length of the longest token with each two last bytes.
+        # The length of the longest token with each four last bytes.
         self.longest = {}
         for token in self.ids:
-            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
+            if len(token) > 3:
+                self.longest[token[-4:]] = max(len(token), self.longest.get(token[-4:], 4))
+        self.words: dict[bytes, bytes] = {}
         self.pieces = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in chain(self.ids.items(), ((t.encode(), i) for t, i in self.special.items())):
             self.pieces[i] = token
+        self.pieces = np.array(self.pieces, object)
         self.cache = UnitCache(self.encode_units, self.special)
         self.encode = self.cache.encode
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The token ids of each distinct word, as little-endian unsigned 32-bit integers."""
-        codes, fits, longest = self.codes, self.rules.fits, self.longest.get
-        encoded, path = {}, b""
+        """The token ids of at least the given words, as little-endian unsigned 32-bit integers."""
+        codes, fits, known, longest = self.codes, self.rules.fits, self.rules.known.get, self.longest.get
+        distinct = set(words)
+        missing = distinct.difference(self.words)
+        if len(self.words) + len(missing) > self.MEMORY:
+            self.words, missing = {}, distinct
+        encoded, path = self.words, b""
         # For each depth of the current path: the last token and where it starts.
         last, start = [b""], [0]
-        for word in sorted(set(words)):
+        for word in sorted(missing):
             depth, most = 0, min(len(path), len(word))
             while depth < most and path[depth] == word[depth]:
                 depth += 1
             del last[depth + 1:], start[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
-                begin = end - longest(word[end - 2:end], 1) if end > 2 else 0
+                begin = end - longest(word[end - 4:end], 3) if end > 3 else 0
                 if begin < 0:
                     begin = 0
-                while (token := word[begin:end]) not in codes or not fits(last[begin], token):
+                # Most pairs are known, and looking them up here saves a call for each.
+                while (token := word[begin:end]) not in codes or not (
+                    fits(last[begin], token) if (fit := known((last[begin], token))) is None else fit
+                ):
                     begin += 1
                 last.append(token)
                 start.append(begin)
@@ -155,9 +169,9 @@ class BpeCodec:
         ids = map(self.encode_words(words).__getitem__, words)
         return {unit: b"".join(islice(ids, size)) for unit, size in sizes.items()}
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(self.pieces[np.asarray(ids, np.int64)].tolist()).decode("utf-8", "replace")
 
 
 def encode_texts(df: DataFrame, definition: bytes, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -183,7 +197,7 @@ def decode_ids(df: DataFrame, definition: bytes, ids: str = "token_ids", output:
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
         coder = kept(BpeCodec, definition)
-        return pa.array([coder.decode(a.values.to_numpy().tolist()) if a.is_valid else "" for a in arrays], pa.string())
+        return pa.array([coder.decode(a.values.to_numpy()) if a.is_valid else "" for a in arrays], pa.string())
 
     return df.withColumn(output, texts(F.col(ids)))
 

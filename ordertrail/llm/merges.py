@@ -21,7 +21,7 @@ class MergeRules(Generic[Symbol]):
 
     def __init__(self, ranks: dict[tuple[Symbol, Symbol], int]):
         self.ranks = ranks
-        self._fits: dict[tuple[Symbol, Symbol], bool] = {}
+        self.known: dict[tuple[Symbol, Symbol], bool] = {}
 
     def apply(self, text: Symbol) -> list[Symbol]:
         """The encoding of a short text by plain merging."""
@@ -43,12 +43,12 @@ class MergeRules(Generic[Symbol]):
         ``left`` is empty at the start of a text.
         """
         pair = (left, right)
-        known = self._fits.get(pair)
-        if known is None:
-            if len(self._fits) > self.MEMORY:
-                self._fits.clear()
-            known = self._fits[pair] = self.apply(left + right) == ([left, right] if left else [right])
-        return known
+        fit = self.known.get(pair)
+        if fit is None:
+            if len(self.known) > self.MEMORY:
+                self.known.clear()
+            fit = self.known[pair] = self.apply(left + right) == ([left, right] if left else [right])
+        return fit
 
 
 class OrderedMerges(MergeRules[Symbol]):
@@ -78,12 +78,12 @@ class OrderedMerges(MergeRules[Symbol]):
     def fits(self, left: Symbol, right: Symbol) -> bool:
         """As above; ``left`` has passed this test as a right token before, or is empty."""
         pair = (left, right)
-        known = self._fits.get(pair)
-        if known is None:
-            if len(self._fits) > self.MEMORY:
-                self._fits.clear()
-            known = self._fits[pair] = self.is_whole(right) and not (left and self._merge_across(left, right))
-        return known
+        fit = self.known.get(pair)
+        if fit is None:
+            if len(self.known) > self.MEMORY:
+                self.known.clear()
+            fit = self.known[pair] = self.is_whole(right) and not (left and self._merge_across(left, right))
+        return fit
 
     def _merge_across(self, left: Symbol, right: Symbol) -> bool:
         """Whether some merge joins the end of ``left`` with the start of ``right``.

@@ -36,6 +36,19 @@ def test_encoding_equals_the_library(texts, codec, monkeypatch):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in codec(definition).encode(texts)] == expected
 
 
+def test_words_stay_known_within_the_memory(texts, monkeypatch):
+    codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
+    expected = codec.encode_units([" words"])[" words"]
+    monkeypatch.setattr(codec.rules, "fits", None)
+    codec.rules.known.clear()
+    assert codec.encode_units([" words"])[" words"] == expected
+    monkeypatch.undo()
+    expected = codec.encode(texts)
+    monkeypatch.setattr(bpe.BpeCodec, "MEMORY", 50)
+    codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
+    assert [codec.encode([t])[0] for t in texts] == expected and len(codec.words) < 500
+
+
 def test_decoding_gives_the_text_back(texts):
     codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
     assert [codec.decode(np.frombuffer(ids, "<u4").tolist()) for ids in codec.encode(texts)] == texts

@@ -24,8 +24,8 @@ SIZE = BANDS * ROWS
 # Signatures of texts with just the wanted similarity agree in less than it by more
 # than this margin once in 4,000 times.
 MARGIN = 0.1
-# Orders of the sorted signatures, and neighbours that are compared in each.
-TURNS, NEAR = 8, 8
+# Texts of one band that meet in one piece of work; larger groups take several pieces.
+BLOCK = 1000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -169,45 +169,94 @@ def leader_pairs(met: DataFrame, sketch: DataFrame, least: float) -> DataFrame:
     return best.select(F.greatest("digest", "best.leader").alias("a"), F.least("digest", "best.leader").alias("b")).distinct()
 
 
-def neighbour_pairs(texts: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``texts`` (digest, component, sketch) from different components with like signatures.
+def dealt(placed: DataFrame) -> DataFrame:
+    """The texts of each ``key`` with several classes, dealt into cells: columns cell, key, digest and component.
 
-    Texts are sorted by their sketches, and each is compared with the ``NEAR`` ones before
-    it.  Like texts share long stretches of their sketches, so they come close to each other
-    when the order starts in one of these; it starts at ``TURNS`` places.  The work is in proportion to the number of texts, however many are alike.
+    Any two texts of a key from different classes meet in some cell, however many there
+    are.  Texts outside the key's largest class meet all others, in blocks of about
+    ``BLOCK``; those of the largest class need not meet each other.
     """
+    counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).where("n > largest.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.select("key", blocks(F.col("n")).alias("parts"), blocks(F.col("n") - F.col("largest.n")).alias("rests"), "largest.component")
+    sizes = stored(sizes.withColumnRenamed("component", "largest"), "open-keys")
+    spread = F.expr("""concat(
+        transform(sequence(0, rests - 1), r -> struct(r, pmod(hash(digest), parts) AS p)),
+        if(parts > 1 AND component <> largest,
+           transform(sequence(0, parts - 1), p -> struct(pmod(hash(digest, 1), rests) AS r, p)), array()))""")
+    cells = placed.join(sizes, "key").select("key", "digest", "component", F.explode(F.array_distinct(spread)).alias("at"))
+    return cells.select(F.xxhash64("key", "at").alias("cell"), "key", "digest", "component")
+
+
+def alike(texts: list[str], pairs: list[tuple[int, int]], classes: list[bytes], similarity: float) -> Iterator[tuple[int, int]]:
+    """Those ``pairs`` of ``texts`` that overlap by ``similarity``; one link between two classes is enough."""
+    bags, tied = [], set()
+    for group in in_slices(texts):
+        owner, shingles, times = shingle_bags(group)
+        # The second occurrence of a shingle is an element of its own, and so on.
+        owner, shingles = np.repeat(owner, times), np.repeat(shingles, times)
+        repeat = np.arange(len(owner)) - np.repeat(np.cumsum(times) - times, times)
+        shingles = np.where(repeat > 0, mixed(shingles + repeat.astype(np.uint64)), shingles)
+        bags += np.split(shingles, np.searchsorted(owner, np.arange(1, len(group))))
+    for i, j in pairs:
+        between = frozenset((classes[i], classes[j]))
+        if between not in tied:
+            common = len(np.intersect1d(bags[i], bags[j], assume_unique=True))
+            if common >= similarity * (len(bags[i]) + len(bags[j]) - common):
+                tied.add(between)
+                yield i, j
+
+
+def crossing_links(cells: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between texts of one cell, but of different classes, that overlap by ``similarity``.
+
+    ``cells`` has columns cell, key, digest, component, bands, sketch and text.  All pairs are
+    looked at; two texts with several keys in common are only compared in the first.
+    """
+    columns = ("cell", "key", "digest", "component", "bands", "sketch", "text")
     arrow = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            digest, component, start = (np.array(rows.column(c).to_pylist(), object) for c in ("digest", "component", "start"))
+            if not len(rows):
+                continue
+            cell, key = rows.column("cell").to_numpy(), rows.column("key").to_numpy()
+            bands = rows.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+            classes = rows.column("component").to_pylist()
+            component = np.unique(np.array(classes, object), return_inverse=True)[1]
             sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, SIZE)
-            known = 0 if last is None else len(last)
-            for k in range(1, min(NEAR, len(rows) - 1) + 1):
-                at = np.arange(max(known, k), len(rows))
-                at = at[(component[at] != component[at - k]) & (start[at] == start[at - k])]
-                at = at[(sketch[at] == sketch[at - k]).mean(axis=1) >= least]
-                one, other = digest[at], digest[at - k]
-                pairs = np.maximum(one, other), np.minimum(one, other)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in pairs], schema=arrow)
-            last = rows.slice(max(0, len(rows) - NEAR))
-
-    starts = range(0, SIZE, SIZE // TURNS)
-    turned = F.expr("concat(substring(sketch, start + 1), substring(sketch, 1, start))")
-    placed = texts.withColumn("start", F.explode(F.array(*map(F.lit, starts)))).withColumn("sketch", turned)
-    ordered = placed.repartitionByRange("start", "sketch").sortWithinPartitions("start", "sketch")
-    return ordered.select("digest", "component", "start", "sketch").mapInArrow(near, "a binary, b binary").distinct()
+            # Each new row meets the one before it, then the one before that, to the start of its cell.
+            at, k, found = np.arange(0 if last is None else len(last), len(rows)), 1, []
+            while len(at := at[at >= k]) and len(at := at[cell[at] == cell[at - k]]):
+                near = at[component[at] != component[at - k]]
+                near = near[(sketch[near] == sketch[near - k]).mean(axis=1) >= similarity - MARGIN]
+                first = (bands[near] == bands[near - k]).argmax(axis=1)
+                near = near[bands[near, first] == key[near]]
+                found.append(np.stack([near, near - k], axis=1))
+                k += 1
+            if found and len(pairs := np.concatenate(found)):
+                used, pairs = np.unique(pairs, return_inverse=True)
+                texts = rows.column("text").take(pa.array(used)).to_pylist()
+                tied = alike(texts, pairs.reshape(-1, 2).tolist(), [classes[i] for i in used], similarity)
+                digest = rows.column("digest").take(pa.array(used)).to_pylist()
+                yield pa.RecordBatch.from_pylist([{"a": digest[i], "b": digest[j]} for i, j in tied], arrow)
+            # The last cell may go on in the next batch.
+            last = rows.slice(int(np.flatnonzero(cell == cell[-1])[0]))
+
+    ordered = cells.select(*columns).repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(links, "a binary, b binary")
 
 
 def near_classes(distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Classes (``node``, ``component``) of distinct texts (``digest``, ``bands``, ``sketch``) tied by an overlap of ``similarity``.
 
     First each text is compared with the best leader of its bands, which ties most
-    copies.  Texts of bands that still hold several classes are then compared with
-    their neighbours from other classes in sorted signatures.  Texts are only fetched for
-    pairs whose signatures agree nearly enough.
+    copies.  In bands that still hold several classes, every text is then compared with
+    all those of other classes, so no link between classes is left out.  Texts are only
+    fetched for pairs whose signatures agree nearly enough.
     """
     least = similarity - MARGIN
     keys = distinct.select("digest", F.explode("bands").alias("key"))
@@ -218,10 +267,10 @@ def near_classes(distinct: DataFrame, texts: DataFrame, similarity: float) -> Da
     classes = connected_components(led, "a", "b").withColumnRenamed("node", "digest")
     placed = met.join(stored(classes, "classes"), "digest", "left")
     placed = stored(placed.select("key", "digest", F.coalesce("component", "digest").alias("component")), "placed")
-    several = placed.groupBy("key").agg(F.min("component").alias("_first"), F.max("component").alias("_last")).where("_first < _last")
-    members = placed.join(stored(several.select("key"), "open-keys"), "key", "left_semi").select("digest", "component").distinct()
-    near = compared(neighbour_pairs(stored(members, "members").join(sketch, "digest"), least), texts, similarity).where("alike")
-    return stored(connected_components(led.unionAll(near), "a", "b"), "classes")
+    cells = stored(dealt(placed), "cells")
+    whole = distinct.join(texts.hint("merge"), "digest")
+    near = stored(crossing_links(cells.join(whole, "digest"), similarity), "crossing-links")
+    return stored(connected_components(led.select("a", "b").unionAll(near), "a", "b"), "classes")
 
 
 def near_duplicates(df: DataFrame, key: str, text: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
+from ordertrail.llm import near_duplicates as module
 from ordertrail.llm.near_duplicates import near_duplicates, overlap, without_near_duplicates
 
 
@@ -37,6 +40,26 @@ def test_links_within_groups_of_edited_copies(spark):
     assert links > 1000 and kept >= 0.995 * links
 
 
+@pytest.mark.parametrize("block", [20, 1000])
+def test_pairs_within_a_crowd_of_similar_texts(spark, monkeypatch, block):
+    """All texts resemble the first, but each is a near copy of one other only."""
+    monkeypatch.setattr(module, "BLOCK", block)
+    chance = random.Random(4)
+    first, rows = [f"v{n}" for n in range(300)], []
+    for n in range(400):
+        text = list(first)
+        for at in chance.sample(range(0, 300, 10), 9):
+            text[at] = f"a{n}"
+        copy = list(text)
+        for at in chance.sample(range(5, 300, 10), 4):
+            copy[at] = f"b{n}"
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join(copy))]
+    classes = {r.key: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()}
+    assert all(overlap(rows[k][1], rows[k + 1][1]) >= 0.8 for k in range(0, 800, 2))
+    assert [k for k in range(0, 800, 2) if classes[k] != classes[k + 1]] == []
+    assert len(set(classes.values())) > 300
+
+
 def test_any_column_names_and_repeated_rows(spark):
     schema = "_key string, digest string, row string, key long, text string"
     df = spark.createDataFrame([("a", "b", "c", 2, "one text"), ("a", "b", "c", 2, "one text"), (None, "d", "e", None, None), (None, None, None, 7, "")], schema)

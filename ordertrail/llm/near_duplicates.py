@@ -136,6 +136,10 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1))
 
 
+# Otherwise a filter on the result computes it a second time, in a second Python worker beside the first.
+_agreement = _agreement.asNondeterministic()
+
+
 @F.arrow_udf(DoubleType())
 def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     found = pa.array([overlap(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())

@@ -60,6 +60,15 @@ def test_pairs_within_a_crowd_of_similar_texts(spark, monkeypatch, block):
     assert len(set(classes.values())) > 300
 
 
+def test_signatures_are_compared_once(spark):
+    """A second evaluation would need a second Python worker in each task."""
+    met = spark.createDataFrame([(b"a", 1, 2), (b"b", 1, 2)], "digest binary, key long, n long")
+    sketch = spark.createDataFrame([(b"a", bytes(module.SIZE)), (b"b", bytes(module.SIZE))], "digest binary, sketch binary")
+    pairs = module.leader_pairs(met, sketch, 0.7)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(bytes(r.a), bytes(r.b)) for r in pairs.collect()] == [(b"b", b"a")]
+
+
 def test_any_column_names_and_repeated_rows(spark):
     schema = "_key string, digest string, row string, key long, text string"
     df = spark.createDataFrame([("a", "b", "c", 2, "one text"), ("a", "b", "c", 2, "one text"), (None, "d", "e", None, None), (None, None, None, 7, "")], schema)

@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def dealt_evenly(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over the session's number of shuffle partitions, all of which stay.
+
+    Adaptive execution merges partitions by their compressed size, and a few
+    megabytes may hold millions of rows.  Joined on ``keys``, the whole join keeps
+    these partitions, so each task sorts little.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null equals null, keeping one copy of each key column.
 

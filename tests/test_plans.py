@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordertrail.operators.joins import dealt_evenly
 from ordertrail.plans import (
     billing,
     change_log,
@@ -58,6 +59,18 @@ def test_reports_send_no_table_through_the_driver(spark, job):
     assert "Broadcast" not in physical_plan(job(spark, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize("job", [reporting.sales_status_items_job, publishing.publish_reporting_views_job])
+def test_reports_join_item_tables_over_all_partitions(spark, job):
+    # Adaptive execution merges partitions of few compressed bytes, however many rows a task then sorts.
+    assert physical_plan(job(spark, data_dir("sf0.001"))).count("REPARTITION_BY_NUM") == 2
+
+
+def test_dealt_evenly_keeps_small_partitions(spark):
+    joined = spark.range(100).join(dealt_evenly(spark.range(100), "id").hint("merge"), "id")
+    assert joined.count() == 100
+    assert joined.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_fulfillment_scans_only_needed_item_columns(spark):
     plan = physical_plan(reporting.sales_fulfillment_job(spark, data_dir("sf0.001")))
     item_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "KWMENG" in line]

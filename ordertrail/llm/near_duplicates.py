@@ -213,12 +213,12 @@ def alike(texts: list[str], pairs: list[tuple[int, int]], classes: list[bytes],
 
 
 def crossing_links(cells: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between texts of one cell, but of different classes, that overlap by ``similarity``.
+    """Links ``a``, ``b`` between classes with texts in one cell that overlap by ``similarity``.
 
-    ``cells`` has columns cell, key, digest, component, bands, sketch and text.  All pairs are
+    ``cells`` has columns cell, key, component, bands, sketch and text.  All pairs are
     looked at; two texts with several keys in common are only compared in the first.
     """
-    columns = ("cell", "key", "digest", "component", "bands", "sketch", "text")
+    columns = ("cell", "key", "component", "bands", "sketch", "text")
     arrow = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,9 +244,9 @@ def crossing_links(cells: DataFrame, similarity: float) -> DataFrame:
             if found and len(pairs := np.concatenate(found)):
                 used, pairs = np.unique(pairs, return_inverse=True)
                 texts = rows.column("text").take(pa.array(used)).to_pylist()
-                tied = alike(texts, pairs.reshape(-1, 2).tolist(), [classes[i] for i in used], similarity)
-                digest = rows.column("digest").take(pa.array(used)).to_pylist()
-                yield pa.RecordBatch.from_pylist([{"a": digest[i], "b": digest[j]} for i, j in tied], arrow)
+                met = [classes[i] for i in used]
+                tied = alike(texts, pairs.reshape(-1, 2).tolist(), met, similarity)
+                yield pa.RecordBatch.from_pylist([{"a": met[i], "b": met[j]} for i, j in tied], arrow)
             # The last cell may go on in the next batch.
             last = rows.slice(int(np.flatnonzero(cell == cell[-1])[0]))
 
@@ -268,13 +268,17 @@ def near_classes(distinct: DataFrame, texts: DataFrame, similarity: float) -> Da
     met = stored(keys.join(sizes, "key"), "shared-keys")
     sketch = distinct.select("digest", "sketch")
     led = compared(leader_pairs(met, sketch, least), texts, similarity).where("alike")
-    classes = connected_components(led, "a", "b").withColumnRenamed("node", "digest")
-    placed = met.join(stored(classes, "classes"), "digest", "left")
+    classes = stored(connected_components(led, "a", "b").withColumnRenamed("node", "digest"), "classes")
+    placed = met.join(classes, "digest", "left")
     placed = stored(placed.select("key", "digest", F.coalesce("component", "digest").alias("component")), "placed")
     cells = stored(dealt(placed), "cells")
     whole = distinct.join(texts.hint("merge"), "digest")
-    near = stored(crossing_links(cells.join(whole, "digest"), similarity), "crossing-links")
-    return stored(connected_components(led.select("a", "b").unionAll(near), "a", "b"), "classes")
+    # Classes are tied as wholes, so the links within them are not followed again.
+    tied = stored(connected_components(crossing_links(cells.join(whole, "digest"), similarity), "a", "b"), "tied-classes")
+    joined = classes.join(tied.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+    joined = joined.select(F.col("digest").alias("node"), F.coalesce("whole", "component").alias("component"))
+    # A class of one text is only named by its links.
+    return stored(joined.unionAll(tied).distinct(), "classes")
 
 
 def near_duplicates(df: DataFrame, key: str, text: str = "text", similarity: float = 0.8) -> DataFrame:

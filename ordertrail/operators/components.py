@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from ordertrail.session import written
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether each ``u`` of the distinct edges has one smaller neighbour ``v``, which itself has none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionAll(edges.select("v", F.lit(0)))
+    counts = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("*").alias("n"))
+    return counts.where("ups > 0 AND n > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Columns ``node`` and ``component`` (its smallest node) for every node that has an edge.
 
@@ -23,9 +30,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     edges = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
     edges = written(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
     loops = edges.where("u = v").select("u")
-    edges, before = edges.where("u > v"), None
-    while before != (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()):
-        before = now
+    edges = edges.where("u > v")
+    while not are_stars(edges):
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = written(both.groupBy("u").agg(F.min("v").alias("m")), "least")
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))

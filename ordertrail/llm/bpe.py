@@ -21,6 +21,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No word of the tokenizer has white space after another character, so a text
 # can be cut in front of every run of white space.
 UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# The same, in less time, for texts without the separators that only Python takes for white space.
+PLAIN_UNITS = re.compile(r"\s*\S+|\s+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 # The split pattern of byte-level tokenizers.
 WORDS = regex.compile(
@@ -39,6 +42,11 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in same} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def units_of(text: str) -> list[str]:
+    """The text cut in front of every run of white space."""
+    return (UNITS if any(c in text for c in SEPARATORS) else PLAIN_UNITS).findall(text)
+
+
 class UnitCache:
     """Encodes texts unit by unit (a run of white space and the characters after it).
 
@@ -64,7 +72,7 @@ class UnitCache:
             yield part[at:]
 
     def _encode(self, segments: list[str]) -> list[bytes]:
-        units = [[s] if s in self.special else UNITS.findall(s) for s in segments]
+        units = [[s] if s in self.special else units_of(s) for s in segments]
         distinct = set(chain.from_iterable(units))
         missing = distinct.difference(self.known)
         if missing and len(self.known) + len(missing) > self.memory:

@@ -36,6 +36,11 @@ def test_encoding_equals_the_library(texts, codec, monkeypatch):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in codec(definition).encode(texts)] == expected
 
 
+def test_texts_are_cut_at_the_same_white_space_in_less_time(texts):
+    every = [f"a{chr(c)}b {chr(c)}" for c in range(0x3100)]
+    assert [bpe.units_of(t) for t in texts + every] == [bpe.UNITS.findall(t) for t in texts + every]
+
+
 def test_words_stay_known_within_the_memory(texts, monkeypatch):
     codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
     expected = codec.encode_units([" words"])[" words"]

@@ -42,6 +42,12 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in same} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_bytes() -> Callable[[str], bytes]:
+    """A function that gives the bytes of a token as byte-level vocabularies write it."""
+    byte = byte_of_character()
+    return lambda token: bytes(byte[c] for c in token)
+
+
 def units_of(text: str) -> list[str]:
     """The text cut in front of every run of white space."""
     return (UNITS if any(c in text for c in SEPARATORS) else PLAIN_UNITS).findall(text)
@@ -96,6 +102,21 @@ class UnitCache:
         return list(map(b"".join, out))
 
 
+class BpeDecoder:
+    """Decodes token ids with a byte-level BPE tokenizer file; it holds little more than the tokens' bytes."""
+
+    def __init__(self, definition: bytes):
+        spec, raw = json.loads(definition), token_bytes()
+        special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        tokens = {i: raw(t) for t, i in spec["model"]["vocab"].items() if i not in special} | special
+        self.pieces = pa.array([tokens.get(i, b"") for i in range(1 + max(tokens))], pa.large_binary())
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
+        data = self.pieces.take(pa.array(np.asarray(ids, np.int64))).buffers()[2]
+        return str(data or b"", "utf-8", "replace")
+
+
 class BpeCodec:
     """Encodes and decodes texts with a byte-level BPE tokenizer file.
 
@@ -106,13 +127,12 @@ class BpeCodec:
     with other punctuation.
     """
 
-    # Words whose ids are kept (about 150 bytes each).
+    # Words and units whose ids are kept (about 150 bytes each).
     MEMORY = 500_000
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
-        byte = byte_of_character()
-        raw = lambda token: bytes(byte[c] for c in token)
+        raw = token_bytes()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -125,12 +145,10 @@ class BpeCodec:
             if len(token) > 3:
                 self.longest[token[-4:]] = max(len(token), self.longest.get(token[-4:], 4))
         self.words: dict[bytes, bytes] = {}
-        self.pieces = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
-        for token, i in chain(self.ids.items(), ((t.encode(), i) for t, i in self.special.items())):
-            self.pieces[i] = token
-        self.pieces = np.array(self.pieces, object)
-        self.cache = UnitCache(self.encode_units, self.special)
+        self.decode = BpeDecoder(definition).decode
+        self.cache = UnitCache(self.encode_units, self.special, self.MEMORY)
         self.encode = self.cache.encode
+        self.latest: tuple[pa.Array, pa.Array] | None = None
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """The token ids of at least the given words, as little-endian unsigned 32-bit integers."""
@@ -177,9 +195,21 @@ class BpeCodec:
         ids = map(self.encode_words(words).__getitem__, words)
         return {unit: b"".join(islice(ids, size)) for unit, size in sizes.items()}
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(self.pieces[np.asarray(ids, np.int64)].tolist()).decode("utf-8", "replace")
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as lists of int.
+
+        Where another Python function takes the ids, Spark asks for those of each batch
+        once more, so the latest batch is kept.
+        """
+        if self.latest is None or not self.latest[0].equals(texts):
+            self.latest = None
+            ids, ends = bytearray(), [0]
+            for group in in_slices(x.as_py() for x in texts):
+                for encoded in self.encode(group):
+                    ids += encoded
+                    ends.append(len(ids) // 4)
+            self.latest = texts, pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(ids, "<i4"))
+        return self.latest[1]
 
 
 def encode_texts(df: DataFrame, definition: bytes, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -191,10 +221,7 @@ def encode_texts(df: DataFrame, definition: bytes, text: str = "text", output: s
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        coder = kept(BpeCodec, definition)
-        encoded = [e for group in in_slices(x.as_py() for x in texts) for e in coder.encode(group)]
-        offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
+        return kept(BpeCodec, definition).encode_array(texts)
 
     return df.withColumn(output, ids(F.col(text)))
 
@@ -204,7 +231,7 @@ def decode_ids(df: DataFrame, definition: bytes, ids: str = "token_ids", output:
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        coder = kept(BpeCodec, definition)
+        coder = kept(BpeDecoder, definition)
         return pa.array([coder.decode(a.values.to_numpy()) if a.is_valid else "" for a in arrays], pa.string())
 
     return df.withColumn(output, texts(F.col(ids)))

@@ -6,6 +6,7 @@ import random
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -54,6 +55,16 @@ def test_words_stay_known_within_the_memory(texts, monkeypatch):
     assert [codec.encode([t])[0] for t in texts] == expected and len(codec.words) < 500
 
 
+def test_a_batch_asked_for_again_is_encoded_once(monkeypatch):
+    codec, asked = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json")), []
+    encode = codec.encode
+    monkeypatch.setattr(codec, "encode", lambda texts: asked.append(texts) or encode(texts))
+    first, other = ["a text", None, ""], ["a text", "", "b"]
+    found = [codec.encode_array(pa.array(t, pa.string())).to_pylist() for t in (first, first, other, first)]
+    assert found[0] == found[1] == found[3] and [len(ids) for ids in found[0]] == [2, 0, 0] and len(found[2][2]) == 1
+    assert asked == [["a text", "", ""], other, ["a text", "", ""]]
+
+
 def test_decoding_gives_the_text_back(texts):
     codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
     assert [codec.decode(np.frombuffer(ids, "<u4").tolist()) for ids in codec.encode(texts)] == texts

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PLAIN_UNITS = re.compile(r"\s*\S+|\s+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
+# What ends a word after a letter; an apostrophe may belong to the letters after it.
+MARKS = (string.punctuation + string.digits).replace("'", "")
 # The split pattern of byte-level tokenizers.
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -53,12 +56,34 @@ def units_of(text: str) -> list[str]:
     return (UNITS if any(c in text for c in SEPARATORS) else PLAIN_UNITS).findall(text)
 
 
+def plain_units(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The units of ASCII texts in a row, and how many each text has; ``units_of`` for all texts at once."""
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    begins = np.cumsum([0, *map(len, texts)])
+    first = np.zeros(len(data) + 1, bool)
+    first[1:-1] = space[1:] > space[:-1]
+    first[begins] = True
+    starts = np.flatnonzero(first).astype(np.int64)
+    units = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return units, np.diff(np.searchsorted(starts, begins))
+
+
+def head_of(unit: str) -> str:
+    """The unit up to its last letter, if only marks and digits follow, for there a word of the tokenizer always ends."""
+    if unit[-1].isalpha():
+        return unit
+    head = unit.rstrip(MARKS)
+    return head if head[-1:].isalpha() else unit
+
+
 class UnitCache:
     """Encodes texts unit by unit (a run of white space and the characters after it).
 
     ``learn`` gives the token ids of new units as little-endian unsigned 32-bit
     integers; they are kept, because most units of a corpus occur again.
-    Beyond ``memory`` units, only those of the texts at hand stay.
+    A word is kept without the marks after it.  Beyond ``memory`` units, only those
+    of the texts at hand stay.
     ``special`` maps special tokens, which count wherever they are written out
     in a text, to their ids.
     """
@@ -77,17 +102,38 @@ class UnitCache:
                 at = cut.start()
             yield part[at:]
 
-    def _encode(self, segments: list[str]) -> list[bytes]:
-        units = [[s] if s in self.special else units_of(s) for s in segments]
-        distinct = set(chain.from_iterable(units))
-        missing = distinct.difference(self.known)
+    def _ids(self, units: list[str]) -> list[bytes]:
+        """The ids of distinct units; new ones are learned without the marks at their end."""
+        found = list(map(self.known.get, units))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        heads = [units[i] if units[i] in self.special else head_of(units[i]) for i in new]
+        tails = [units[i][len(head):] for i, head in zip(new, heads)]
+        parts = {*heads, *tails} - {""}
+        missing = parts.difference(self.known)
         if missing and len(self.known) + len(missing) > self.memory:
-            self.known = {u: self.known[u] for u in distinct - missing}
+            self.known = {p: self.known[p] for p in parts - missing} | {u: ids for u, ids in zip(units, found) if ids is not None}
         for token in missing & self.special.keys():
             self.known[token] = self.special[token].to_bytes(4, "little")
         if missing := missing - self.special.keys():
             self.known |= self.learn(missing)
-        return [b"".join(map(self.known.__getitem__, u)) for u in units]
+        for i, head, tail in zip(new, heads, tails):
+            found[i] = self.known[head] + self.known[tail] if tail else self.known[head]
+        return found
+
+    def _encode(self, segments: list[str]) -> list[bytes]:
+        plain = [s.isascii() and s not in self.special for s in segments]
+        units, sizes = plain_units(list(compress(segments, plain)))
+        others = [[s] if s in self.special else units_of(s) for s, p in zip(segments, plain) if not p]
+        # Arrow finds the distinct units and lines up their ids without a Python object for each place.
+        units = pa.concat_arrays([units, pa.array(list(chain.from_iterable(others)), pa.large_string())]).dictionary_encode()
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([*self._ids(distinct), b""], pa.large_binary()).take(pa.concat_arrays([units.indices, pa.array([len(distinct)], pa.int32())]))
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *sizes, *map(len, others)])].tolist()
+        data = memoryview(data)
+        encoded = [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+        of_plain, of_others = iter(encoded[:len(sizes)]), iter(encoded[len(sizes):])
+        return [next(of_plain if p else of_others) for p in plain]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

@@ -42,6 +42,22 @@ def test_texts_are_cut_at_the_same_white_space_in_less_time(texts):
     assert [bpe.units_of(t) for t in texts + every] == [bpe.UNITS.findall(t) for t in texts + every]
 
 
+def test_plain_texts_are_cut_at_once_as_one_by_one(texts):
+    plain = [t for t in ["", *texts, "".join(map(chr, range(128))), " \t a", ""] if t.isascii()]
+    units, sizes = bpe.plain_units(plain)
+    assert units.to_pylist() == [u for t in plain for u in bpe.units_of(t)]
+    assert sizes.tolist() == [len(bpe.units_of(t)) for t in plain]
+    assert [len(part) for part in bpe.plain_units([])] == [0, 0]
+
+
+def test_a_word_is_learned_once_whatever_marks_follow():
+    learned = []
+    cache = bpe.UnitCache(lambda units: learned.extend(units) or {u: u.encode() for u in units}, {})
+    texts = ["a word, a word. a word", "é word... word12 é, don't"]
+    assert cache.encode(texts) == [t.encode() for t in texts]
+    assert sorted(learned) == sorted(["a", " a", " word", ",", ".", "é", "...", "12", " é", " don't"])
+
+
 def test_words_stay_known_within_the_memory(texts, monkeypatch):
     codec = bpe.BpeCodec(tokenizer_file("byte_bpe_50k.json"))
     expected = codec.encode_units([" words"])[" words"]

vbap_version_history: find the next change with one shuffle of narrow rows

Symptom: vbap_version_history shuffled ten times what it read: 508 MB for 50 MB of change log.
Evidence: 234 MB went into removing repeated rows with all 26 columns. The rest moved stamps and their summaries by item and hour four times, and then joined them back to the versions, although nearly all items have only a few changes.
Fix: Only the reported columns are shuffled, with 128 bits of hashes for the others. Rows look up their next change in place, so nothing is joined back. Only items with over 10,000 changes are still cut into hours; their copies are dropped before they meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 671 s, shuffle 5.28 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.35 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 604 -> 303 MB; at 6 GB of input CPU 3375 -> 2210 s, shuffle 31.27 -> 5.44 GB, spill 13.02 -> 0.00 GB, read 4.08 -> 8.15 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 906 -> 268 MB; with hot keys, at 1 GB of input CPU 897 -> 494 s, shuffle 5.13 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.34 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 303 MB.

@@ -3,7 +3,7 @@
 A change log holds one row per insert ('I'), update ('U') or delete ('D') of a
 keyed row, stamped with ``recordstamp``.  A single key may hold a large share of
 the log (an item that is changed constantly), so nothing here puts all rows of
-one key into one task: per-key results are aggregates, which Spark combines
+such a key into one task: per-key results are aggregates, which Spark combines
 map-side before the shuffle, and joins back to the log use the stamp as part of
 the join key so that the rows of a hot key spread over many partitions.
 """
@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.schemas import CDC_COLUMNS, ITEM_KEY
+from ordertrail.session import written
 
 UPSERT_FLAGS = ("I", "U")
 DELETE_FLAG = "D"
 KNOWN_FLAGS = ("I", "U", "D")
+# Keys with more changes are never gathered in one task.
+LONG_KEY = 10_000
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -187,6 +190,18 @@ def current_state_as_replicated(
     return result.select(*[c for c in log.columns if c not in drop_columns])
 
 
+def narrowed(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every row, with 128 bits of hashes in place of the others.
+
+    Rows that differ only in other columns stay apart, but less of them is shuffled.
+    """
+    others = [F.col(c) for c in log.columns if c not in columns]
+    # The hash functions skip nulls, so the places of nulls are hashed as well.
+    content = [*others, *[c.isNull() for c in others]]
+    hashes = [F.xxhash64(F.lit(seed), *content).alias(f"_others_{seed}") for seed in (0, 1)]
+    return log.select(*columns, *hashes)
+
+
 def adjacent_in_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -196,41 +211,49 @@ def adjacent_in_key(
     bucket: Column | None = None,
     prefix: str = "adj_",
 ) -> DataFrame:
-    """For rows unique per (keys, order_col), attach the neighbouring row's values.
-
-    ``direction='next'`` gives the row with the smallest greater ``order_col``,
-    ``'prev'`` the one with the greatest smaller value; the added columns are
-    ``prefix + order_col`` and ``prefix + c`` for each value column, null when
-    there is no neighbour.
-
-    A plain ``lead``/``lag`` window would put every row of a key into one task.
-    Instead rows are cut into buckets of ``order_col`` (default: the hour of a
-    timestamp); the window runs per (key, bucket), and a row at the edge of its
-    bucket takes the first (or last) row of the nearest non-empty bucket, found
-    by a window over one summary row per bucket.
+    """Distinct rows, each with the values at its key's neighbouring time.
+
+    ``direction='next'`` looks at the smallest greater ``order_col``, a timestamp,
+    and takes the least values there; ``'prev'`` looks at the greatest smaller one
+    and takes the greatest values.  Rows of one time share their neighbour.  The added
+    columns are ``prefix + order_col`` and ``prefix + c`` for each value column,
+    null when there is no neighbour.
+
+    A window over a whole key is cheap while the key has up to ``LONG_KEY`` rows.
+    Longer keys are cut into buckets of ``order_col`` (default: its hour); the
+    window runs per (key, bucket), and a row at the edge of its bucket takes the
+    values from the nearest non-empty bucket, found by a window over one summary
+    row per bucket.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order_col))
+    nearest, across = (F.min, F.lead) if direction == "next" else (F.max, F.lag)
+    time = F.unix_micros(order_col)
     packed = F.struct(F.col(order_col).alias("o"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(value_cols)])
-    data = rows.withColumn("_bucket", bucket).withColumn("_packed", packed)
-
-    inner = F.lead if direction == "next" else F.lag
-    edge_agg = F.min if direction == "next" else F.max
-    across = F.lead if direction == "next" else F.lag
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    data = data.withColumn("_near", inner("_packed").over(in_bucket))
 
-    summary = data.groupBy(*keys, "_bucket").agg(edge_agg("_packed").alias("_edge"))
+    # Written, so that Spark knows how few they are, and every use sees the same ones.
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    long_keys = written(hashed.groupBy("_key").count().where(F.col("count") > LONG_KEY).select("_key"), "long-keys")
+    # Copies of a long key's rows are dropped before they meet in one task.
+    long = hashed.join(long_keys, "_key", "left_semi").select(*rows.columns).distinct().withColumn("_bucket", bucket)
+    short = hashed.join(long_keys, "_key", "left_anti").select(*rows.columns, F.when(F.lit(False), bucket).alias("_bucket"))
+
+    # One shuffle and one sort serve the window, the removal of copies and the join.
+    data = short.unionAll(long).repartition(*keys, "_bucket").withColumn("_time", -time if direction == "next" else time)
+    ahead = Window.partitionBy(*keys, "_bucket").orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    others = [c for c in rows.columns if c not in (*keys, order_col)]
+    copies = Window.partitionBy(*keys, "_bucket", "_time", *others).orderBy("_time")
+    data = data.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    data = data.withColumn("_near", nearest(packed).over(ahead))
+
+    summary = long.groupBy(*keys, "_bucket").agg(nearest(packed).alias("_edge"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     summary = summary.select(*keys, "_bucket", across("_edge").over(by_bucket).alias("_beyond"))
 
-    joined = data.join(summary, [*keys, "_bucket"], "left")
-    neighbour = F.coalesce(F.col("_near"), F.col("_beyond"))
-    out = joined.select(
+    neighbour = F.coalesce("_near", "_beyond")
+    return data.join(summary, [*keys, "_bucket"], "left").select(
         *rows.columns,
         neighbour["o"].alias(prefix + order_col),
         *[neighbour[f"v{i}"].alias(prefix + c) for i, c in enumerate(value_cols)],
     )
-    return out

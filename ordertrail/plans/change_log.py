@@ -5,7 +5,7 @@ The correct current state of an item is decided by its latest valid change
 by key.  The same rule yields the state at any past moment, the merge of the
 log into the item snapshot, and a reconciliation against the loaded snapshot.
 History reports (validity intervals, quantity deltas) look at neighbouring
-versions of a key without ever gathering a whole key in one task.
+versions of a key without ever gathering a long key in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from ordertrail.operators.changelog import (
     effective_deletes,
     last_stamps,
     latest_by_key,
+    narrowed,
     valid_changes,
 )
 from ordertrail.operators.ranges import with_running_total
@@ -104,17 +105,16 @@ def vbap_version_history(vbap_changes: DataFrame) -> DataFrame:
     the current version); ``ended_by_delete`` says whether a delete sits at
     that stamp.  Versions tied on a stamp share their interval.
     """
-    valid = valid_changes(vbap_changes).distinct()
-    stamps = valid.groupBy(*KEYS, "recordstamp").agg(
-        F.max(F.col("operation_flag") == DELETE_FLAG).alias("has_delete")
-    )
-    nxt = adjacent_in_key(stamps, KEYS, "recordstamp", ["has_delete"], direction="next", prefix="next_")
-    versions = valid.where(F.col("operation_flag").isin(*UPSERT_FLAGS))
-    return versions.join(nxt, [*KEYS, "recordstamp"], "inner").select(
-        *KEYS, "MATNR", "KWMENG", "NETWR", "WAERK", "operation_flag",
+    reported = [*KEYS, "MATNR", "KWMENG", "NETWR", "WAERK", "operation_flag"]
+    changes = narrowed(valid_changes(vbap_changes), [*reported, "recordstamp"])
+    # The least value at the next stamp is false if any change there is a delete.
+    changes = changes.withColumn("stays", F.col("operation_flag") != DELETE_FLAG)
+    versions = adjacent_in_key(changes, KEYS, "recordstamp", ["stays"], direction="next", prefix="next_")
+    return versions.where(F.col("operation_flag").isin(*UPSERT_FLAGS)).select(
+        *reported,
         F.col("recordstamp").alias("valid_from"),
         F.col("next_recordstamp").alias("valid_to"),
-        F.coalesce(F.col("next_has_delete"), F.lit(False)).alias("ended_by_delete"),
+        F.coalesce(~F.col("next_stays"), F.lit(False)).alias("ended_by_delete"),
     )
 
 

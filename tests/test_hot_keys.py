@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ordertrail.operators import changelog
 from ordertrail.operators.changelog import effective_deletes
 from ordertrail.plans import change_log, sales
-from tests.conftest import data_dir, rows_of
+from ordertrail.sources.tables import read_table
+from tests.conftest import assert_same_rows, data_dir, duck_for, rows_of
 
 
 @pytest.fixture
@@ -46,6 +48,20 @@ def test_deletes_of_one_item(spark, large_data_plans):
     assert tasks_with_rows(deletes) > 1
 
 
+@pytest.mark.parametrize("longest", [10, 10**6])
+@pytest.mark.parametrize("query", ["vbap_version_history", "vbap_quantity_deltas"])
+def test_history_of_one_item(spark, large_data_plans, monkeypatch, query, longest):
+    monkeypatch.setattr(changelog, "LONG_KEY", longest)
+    log = read_table(spark, data_dir("odd"), "vbap_changes").withColumns({"VBELN": F.lit("1"), "POSNR": F.lit("10")})
+    history = getattr(change_log, query)(log.unionAll(log))
+    tables = duck_for(data_dir("odd"))
+    tables.execute("CREATE TABLE one_item AS SELECT * REPLACE ('1' AS VBELN, '10' AS POSNR) FROM vbap_changes")
+    tables.execute("CREATE OR REPLACE VIEW vbap_changes AS SELECT * FROM one_item UNION ALL SELECT * FROM one_item")
+    assert assert_same_rows(history, tables, getattr(change_log, f"{query.upper()}_SQL")) > 0
+    if longest == 10:
+        assert tasks_with_rows(history) > 1
+
+
 @pytest.mark.parametrize("job", [change_log.vbap_state_as_of_job, change_log.vbap_merge_into_snapshot_job])
 def test_result_does_not_depend_on_the_session_zone(spark, job):
     utc = rows_of(job(spark, data_dir("odd")).collect())

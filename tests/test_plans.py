@@ -87,6 +87,14 @@ def test_change_log_rules_use_no_window_over_a_key(spark):
         assert "partial_max" in plan
 
 
+@pytest.mark.parametrize("job", [change_log.vbap_version_history_job])
+def test_history_shuffles_no_column_it_leaves_out(spark, job):
+    plan = physical_plan(job(spark, data_dir("sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not any("ARKTX" in line for line in exchanges)
+
+
 def test_top_k_limits_each_partition_before_the_shuffle(spark):
     plan = physical_plan(sales.top_materials_by_net_value_job(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan

vbap_quantity_deltas: look up the previous quantity in one shuffle

Symptom: vbap_quantity_deltas shuffled over nine times what it read: 473 MB for 50 MB of change log.
Evidence: 234 MB went into removing repeated rows with all 26 columns, of which the report shows six. Quantities per stamp were then shuffled apart from the rows and joined back to them.
Fix: Only the reported columns are shuffled, with 128 bits of hashes for the others, and each row takes the previous quantity from its own item's sorted rows, as in the version history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 773 -> 521 s, shuffle 4.92 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.37 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 236 MB; at 6 GB of input CPU 4256 -> 1796 s, shuffle 29.24 -> 4.30 GB, spill 12.68 -> 0.00 GB, read 4.20 -> 8.27 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 952 -> 268 MB; with hot keys, at 1 GB of input CPU 735 -> 554 s, shuffle 4.77 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.36 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 236 MB.

@@ -138,13 +138,14 @@ def vbap_quantity_deltas(vbap_changes: DataFrame) -> DataFrame:
     stamp (the greatest quantity when several share it); deletes in between
     are ignored.
     """
-    upserts = valid_changes(vbap_changes).where(F.col("operation_flag").isin(*UPSERT_FLAGS)).distinct()
-    per_stamp = upserts.groupBy(*KEYS, "recordstamp").agg(F.max("KWMENG").alias("kwmeng"))
-    prev = adjacent_in_key(per_stamp, KEYS, "recordstamp", ["kwmeng"], direction="prev", prefix="prev_")
-    return upserts.join(prev.select(*KEYS, "recordstamp", "prev_kwmeng"), [*KEYS, "recordstamp"], "inner").select(
-        *KEYS, "recordstamp", "operation_flag", "KWMENG",
-        F.col("prev_kwmeng").alias("previous_kwmeng"),
-        (F.col("KWMENG") - F.col("prev_kwmeng")).alias("delta"),
+    upserts = valid_changes(vbap_changes).where(F.col("operation_flag").isin(*UPSERT_FLAGS))
+    reported = [*KEYS, "recordstamp", "operation_flag", "KWMENG"]
+    versions = adjacent_in_key(
+        narrowed(upserts, reported), KEYS, "recordstamp", ["KWMENG"], direction="prev", prefix="previous_")
+    return versions.select(
+        *reported,
+        F.col("previous_KWMENG").alias("previous_kwmeng"),
+        (F.col("KWMENG") - F.col("previous_KWMENG")).alias("delta"),
     )
 
 

@@ -87,7 +87,7 @@ def test_change_log_rules_use_no_window_over_a_key(spark):
         assert "partial_max" in plan
 
 
-@pytest.mark.parametrize("job", [change_log.vbap_version_history_job])
+@pytest.mark.parametrize("job", [change_log.vbap_version_history_job, change_log.vbap_quantity_deltas_job])
 def test_history_shuffles_no_column_it_leaves_out(spark, job):
     plan = physical_plan(job(spark, data_dir("sf0.001")))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
